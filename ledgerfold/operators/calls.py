@@ -11,12 +11,12 @@ never turns into two rows, and nothing leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import MONEY, money, to_double, unsigned_amount
 from ledgerfold.functions.text import is_all_digits, is_well_formed_value, name_key, parse_day_first
-from ledgerfold.operators.keys import with_consecutive_ids
+from ledgerfold.operators.keys import with_line_ids
 from ledgerfold.operators.lookups import unique_name_lookup
 
 LINE_KEY = ["source_file", "line_no"]
@@ -145,7 +145,7 @@ def fact_rows(valid: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: Da
     )
 
 
-def with_call_ids(facts: DataFrame, first: int = 1) -> DataFrame:
+def with_call_ids(facts: DataFrame, first: int | Column = 1) -> DataFrame:
     """Adds call_id 1..n (from ``first``) in (source_file, line_no) order, without a global sort task."""
-    numbered = with_consecutive_ids(facts, LINE_KEY, "call_id", first=first)
+    numbered = with_line_ids(facts, "source_file", "line_no", "call_id", first=first)
     return numbered.select("call_id", *FACT_COLUMNS)

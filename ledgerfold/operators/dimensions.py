@@ -19,7 +19,7 @@ from ledgerfold.operators.cleansing import (
     repaired_phone,
     with_code_flags,
 )
-from ledgerfold.operators.keys import with_consecutive_ids
+from ledgerfold.operators.keys import with_consecutive_ids, with_lookup_ids
 from ledgerfold.operators.lookups import containment_matches, unique_name_lookup
 
 TRANSACTION_TYPES = [(0, "No Transaction"), (1, "Investor Purchase Transaction"), (2, "Investor Sale Transaction")]
@@ -32,7 +32,7 @@ def stock_type_keys(stocks: DataFrame) -> DataFrame:
         .groupBy(name_key("type").alias("type_key"))
         .agg(F.min("type").alias("st_name"))
     )
-    return with_consecutive_ids(per_type, ["type_key"], "st_id").select(
+    return with_lookup_ids(per_type, ["type_key"], "st_id").select(
         F.col("st_id").cast("int"), "st_name", "type_key"
     )
 
@@ -84,7 +84,7 @@ def countries(past: DataFrame) -> DataFrame:
     )
     distinct = rows.where(F.col("country_areacode").isNotNull()).distinct()
     ordered = ["country_name", "country_curr", "country_areacode"]
-    return with_consecutive_ids(distinct, ordered, "country_id").select(
+    return with_lookup_ids(distinct, ordered, "country_id").select(
         F.col("country_id").cast("int"), *ordered
     )
 
@@ -97,7 +97,7 @@ def email_providers(past: DataFrame) -> DataFrame:
         .where(F.col("suppliername") != "")
         .distinct()
     )
-    return with_consecutive_ids(providers, ["suppliername"], "supplier_id").select(
+    return with_lookup_ids(providers, ["suppliername"], "supplier_id").select(
         F.col("supplier_id").cast("int"), "suppliername"
     )
 

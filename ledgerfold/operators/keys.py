@@ -1,16 +1,23 @@
 """Consecutive surrogate keys.
 
 Warehouse tables number their rows 1, 2, 3, ... (or from a seed) in a given
-order. A global ``row_number()`` window would pull every row into one task,
-so keys are assigned in three distributed steps instead:
+order. A global ``row_number()`` window pulls every row into one task, so
+tables that grow with the data are numbered in distributed steps instead:
+rows are cut into bounded buckets, the small table of bucket sizes is turned
+into running offsets, and each row adds its position inside its bucket.
+Every step is deterministic, so a recomputed task (say, after a lost
+executor) gives every row the same key again.
 
-1. range-partition the rows on the order columns and sort each partition;
-2. count the rows of each partition (a table with one row per partition)
-   and turn the counts into running offsets;
-3. key = seed + offset of the row's partition + its position in the partition.
-
-Only the per-partition offsets are broadcast, and their size is bounded by
-the number of partitions, not by the data.
+* ``with_line_ids`` numbers lines of files, in (file, line number) order; a
+  bucket is a run of 65,536 line numbers of one file, so even a file holding
+  a third of all lines is spread over many tasks.
+* ``with_consecutive_ids`` numbers rows in any order: it range-partitions and
+  sorts them, materializes that layout with ``checkpoint()`` in the shared
+  checkpoint folder (range bounds come from sampling, so the layout is fixed
+  once and read back), then numbers each partition from its offset.
+* ``with_lookup_ids`` numbers the rows of small lookup tables (distinct stock
+  types, countries, e-mail providers), whose size is bounded by their domain
+  and not by the data volume, with one plain window.
 """
 
 from __future__ import annotations
@@ -21,6 +28,45 @@ from pyspark.sql import functions as F
 _PID = "_ledgerfold_pid"
 _POS = "_ledgerfold_pos"
 _OFF = "_ledgerfold_off"
+_BUCKET = "_ledgerfold_bucket"
+
+LINES_PER_BUCKET = 1 << 16
+
+
+def _start(first: int | Column) -> Column:
+    return first if isinstance(first, Column) else F.lit(first)
+
+
+def _columns(order_by: list[str | Column]) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in order_by]
+
+
+def with_line_ids(
+    df: DataFrame,
+    file_col: str,
+    line_col: str,
+    id_col: str,
+    *,
+    first: int | Column = 1,
+    lines_per_bucket: int = LINES_PER_BUCKET,
+) -> DataFrame:
+    """Add ``id_col`` numbering rows ``first, first+1, ...`` in (file, line) order.
+
+    (file, line) must be unique. The offsets table has one row per bucket,
+    i.e. about rows / ``lines_per_bucket`` rows, and is joined back (Spark
+    broadcasts it when its measured size allows).
+    """
+    keyed = df.withColumn(_BUCKET, F.floor(F.col(line_col) / F.lit(lines_per_bucket)))
+    sizes = keyed.groupBy(file_col, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(file_col, _BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(file_col, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF))
+    position = F.row_number().over(Window.partitionBy(file_col, _BUCKET).orderBy(line_col))
+    return (
+        keyed.withColumn(_POS, position)
+        .join(offsets, [file_col, _BUCKET])
+        .withColumn(id_col, (_start(first) + F.col(_OFF) + F.col(_POS) - F.lit(1)).cast("long"))
+        .drop(_BUCKET, _POS, _OFF)
+    )
 
 
 def with_consecutive_ids(
@@ -33,23 +79,28 @@ def with_consecutive_ids(
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``first, first+1, ...`` in ``order_by`` order.
 
-    Rows equal in every order column may take their keys in either order;
-    order on a unique key for a fully determined numbering. ``first`` may be a
-    column of a one-row frame joined in beforehand, e.g. ``max(stored id) + 1``.
+    Rows equal in every order column may take their keys in either order.
+    ``first`` may be a column of a one-row frame joined in beforehand.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
+    order = _columns(order_by)
+    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = laid_out.withColumn(_PID, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
     )
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF))
-    start = first if isinstance(first, Column) else F.lit(first)
+    # One row per partition: bounded by the partition count, safe to broadcast.
+    offsets = sizes.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF))
     return (
         tagged.join(F.broadcast(offsets), _PID)
-        .withColumn(id_col, (start + F.col(_OFF) + F.col(_POS)).cast("long"))
+        .withColumn(id_col, (_start(first) + F.col(_OFF) + F.col(_POS)).cast("long"))
         .drop(_PID, _POS, _OFF)
     )
+
+
+def with_lookup_ids(df: DataFrame, order_by: list[str | Column], id_col: str, *, first: int = 1) -> DataFrame:
+    """Add ``id_col`` numbering a small lookup table in ``order_by`` order (one window task)."""
+    position = F.row_number().over(Window.orderBy(*_columns(order_by)))
+    return df.withColumn(id_col, (position + F.lit(first - 1)).cast("int"))
