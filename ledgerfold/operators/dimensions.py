@@ -226,3 +226,44 @@ def cleanse_investors(rows: DataFrame, providers: DataFrame, country_table: Data
         repaired_phone("phone").alias("phone"),
         F.col("annual_salary").cast("double").alias("annual_salary"),
     )
+
+
+def spot_batch(batch: DataFrame, stocks: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a batch of submitted prices into rows to append and refused rows.
+
+    A (num, day) is accepted when the stock exists, the day parses, the key is
+    not stored yet and all its batch rows agree on the value (exact repeats
+    count once). Refused rows keep their columns plus a reason:
+    'unknown_stock', 'bad_date', 'exists' or 'conflict'.
+    """
+    parsed = batch.select("num", "time", "value", parse_day_first("time").alias("date"))
+    known = stocks.select(F.col("num").alias("_known")).distinct()
+    stored_keys = stored.select(
+        F.col("stock_id").alias("_stored_id"), F.col("date").alias("_stored_date"), F.lit(True).alias("_stored")
+    )
+    flagged = parsed.join(known, F.col("num") == F.col("_known"), "left").join(
+        stored_keys, (F.col("num") == F.col("_stored_id")) & (F.col("date") == F.col("_stored_date")), "left"
+    )
+    candidate = F.col("_known").isNotNull() & F.col("date").isNotNull() & F.col("_stored").isNull()
+    per_key = (
+        flagged.where(candidate)
+        .groupBy("num", "date")
+        .agg(
+            (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("_n_values"),
+            F.max("value").alias("value"),
+        )
+    )
+    accepted = per_key.where(F.col("_n_values") == 1).select(F.col("num").alias("stock_id"), "date", "value")
+    conflicting = per_key.where(F.col("_n_values") > 1).select("num", "date", F.lit(True).alias("_conflict"))
+    reason = (
+        F.when(F.col("_known").isNull(), F.lit("unknown_stock"))
+        .when(F.col("date").isNull(), F.lit("bad_date"))
+        .when(F.col("_stored").isNotNull(), F.lit("exists"))
+        .when(F.col("_conflict").isNotNull(), F.lit("conflict"))
+    )
+    refused = (
+        flagged.join(conflicting, ["num", "date"], "left")
+        .select("num", "time", "value", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+    return accepted, refused

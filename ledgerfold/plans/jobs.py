@@ -20,6 +20,7 @@ from ledgerfold.operators import (
     activity,
     calls,
     cleansing,
+    dimensions,
     enrich,
     integrity,
     marts,
@@ -29,7 +30,14 @@ from ledgerfold.operators import (
 )
 from ledgerfold.plans.warehouse import Warehouse, to_output
 from ledgerfold.sources.feeds import Feeds
-from ledgerfold.sources.storage import storage_root, table_path, write_report, write_table
+from ledgerfold.sources.storage import (
+    fresh_folder,
+    storage_root,
+    table_exists,
+    table_path,
+    write_report,
+    write_table,
+)
 
 log = logging.getLogger("ledgerfold")
 
@@ -153,6 +161,29 @@ def load_dim_stock_spots(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _store(spark, feeds_dir, "dim_stock_spots", wh.dim_stock_spots, sort_by=["stock_id", "date"])
 
 
+def append_stock_spots(spark: SparkSession, feeds_dir: str, store: str | None = None) -> DataFrame:
+    """Append the ``price_updates`` batch to the stored price table; returns the appended rows.
+
+    The stored table under ``store`` (the warehouse folder by default) is
+    loaded first if it does not exist. Refused rows are stored as a report
+    with their reason and raise an alert; stored rows are never changed.
+    Accepted rows are written to their own folder before the append, so the
+    returned rows stay what this batch added.
+    """
+    root = store or warehouse_root(spark, feeds_dir)
+    wh = warehouse(spark, feeds_dir)
+    spots_path = table_path(root, "dim_stock_spots")
+    if not table_exists(spark, spots_path):
+        write_table(wh.dim_stock_spots, spots_path, sort_by=["stock_id", "date"])
+    stored = spark.read.parquet(spots_path)
+    accepted, refused = dimensions.spot_batch(wh.feeds.price_updates, wh.feeds.stocks, stored)
+    batch_root = fresh_folder(root, "spot_batch")
+    write_report(refused, table_path(batch_root, "refused"), "submitted prices refused")
+    added = write_table(accepted, table_path(batch_root, "accepted"), sort_by=["stock_id", "date"])
+    added.write.mode("append").parquet(spots_path)
+    return added
+
+
 def load_countries(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _store(spark, feeds_dir, "countries", warehouse(spark, feeds_dir).countries)
 
