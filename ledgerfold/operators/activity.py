@@ -8,17 +8,20 @@ from pyspark.sql.types import DecimalType
 
 from ledgerfold.functions.money import money
 
-MONTH = [F.month("date").alias("month"), F.year("date").alias("year")]
-_ZERO = F.lit(0).cast(DecimalType(38, 6))
+def calendar_month() -> list[Column]:
+    """month and year of the call date, the grouping of every monthly figure."""
+    return [F.month("date").alias("month"), F.year("date").alias("year")]
+def _zero() -> Column:
+    return F.lit(0).cast(DecimalType(38, 6))
 
 
 def _sum_of_type(t: int) -> Column:
     """Sum of values of transaction type ``t``; NULLs skipped, 0 when none."""
-    return F.coalesce(F.sum(F.when(F.col("transactiontype") == t, money("transaction_value_dollars"))), _ZERO)
+    return F.coalesce(F.sum(F.when(F.col("transactiontype") == t, money("transaction_value_dollars"))), _zero())
 
 
 def stock_monthly_turnover(txns: DataFrame) -> DataFrame:
-    return txns.groupBy("stock_id", *MONTH).agg(
+    return txns.groupBy("stock_id", *calendar_month()).agg(
         F.count_if(F.col("transactiontype") == 1).alias("n_purchases"),
         F.count_if(F.col("transactiontype") == 2).alias("n_sales"),
         _sum_of_type(1).alias("purchase_dollars"),
@@ -28,7 +31,7 @@ def stock_monthly_turnover(txns: DataFrame) -> DataFrame:
 
 def investor_monthly_activity(facts: DataFrame) -> DataFrame:
     return (
-        facts.groupBy("investor_id", *MONTH)
+        facts.groupBy("investor_id", *calendar_month())
         .agg(
             F.count(F.lit(1)).alias("n_calls"),
             F.count_if(F.col("transactiontype") == 1).alias("n_purchases"),
@@ -50,7 +53,7 @@ def investor_commission_value(commissions: DataFrame) -> DataFrame:
 
 
 def currency_commission_by_month(commissions: DataFrame) -> DataFrame:
-    return commissions.groupBy("currency", *MONTH).agg(
+    return commissions.groupBy("currency", *calendar_month()).agg(
         F.count(F.lit(1)).alias("n_transactions"), F.sum("commission").alias("commission")
     )
 
@@ -69,7 +72,7 @@ def transactions_local_currency(rated: DataFrame) -> DataFrame:
 
 def approx_distinct_investors(facts: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct investors per broker and month (mergeable partial sketches)."""
-    return facts.groupBy("broker_id", *MONTH).agg(
+    return facts.groupBy("broker_id", *calendar_month()).agg(
         F.approx_count_distinct("investor_id", rsd=relative_error).alias("n_investors")
     )
 
@@ -79,7 +82,7 @@ def approx_trade_value_quantiles(txns: DataFrame, accuracy: int = 10000) -> Data
     valued = txns.where(F.col("transaction_value_dollars").isNotNull())
     q = F.percentile_approx("transaction_value_dollars", [0.5, 0.9, 0.99], accuracy)
     return (
-        valued.groupBy("stock_type", *MONTH)
+        valued.groupBy("stock_type", *calendar_month())
         .agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
         .select(
             "stock_type",

@@ -13,7 +13,9 @@ from pyspark.sql.types import DecimalType
 from ledgerfold.functions.money import money, rate
 from ledgerfold.rates import DEFAULT_RATES, PayRates
 
-MONTH = [F.month("date").alias("month"), F.year("date").alias("year")]
+def calendar_month() -> list[Column]:
+    """month and year of the call date, the grouping of every monthly figure."""
+    return [F.month("date").alias("month"), F.year("date").alias("year")]
 
 
 def broker_commission(rates: PayRates = DEFAULT_RATES) -> Column:
@@ -31,7 +33,7 @@ def is_work_call() -> Column:
 def brokers_work_days(calls: DataFrame) -> DataFrame:
     return (
         calls.where(is_work_call())
-        .groupBy("broker_id", *MONTH)
+        .groupBy("broker_id", *calendar_month())
         .agg(F.count_distinct("date").alias("work_days"))
     )
 
@@ -39,7 +41,7 @@ def brokers_work_days(calls: DataFrame) -> DataFrame:
 def brokers_monthly_commission(calls: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:
     return (
         calls.where(F.col("transactiontype") == 1)
-        .groupBy("broker_id", *MONTH)
+        .groupBy("broker_id", *calendar_month())
         .agg(F.sum(broker_commission(rates)).alias("monthly_commission"))
     )
 
@@ -53,7 +55,7 @@ def brokers_pay_parts(calls: DataFrame, rates: PayRates = DEFAULT_RATES) -> Data
     purchase = F.col("transactiontype") == 1
     parts = (
         calls.where(is_work_call() & F.col("broker_id").isNotNull())
-        .groupBy("broker_id", *MONTH)
+        .groupBy("broker_id", *calendar_month())
         .agg(
             F.count_distinct("date").alias("work_days"),
             F.sum(F.when(purchase, broker_commission(rates))).alias("monthly_commission"),
@@ -71,7 +73,7 @@ def brokers_monthly_salary(calls: DataFrame, rates: PayRates = DEFAULT_RATES) ->
 
 
 def company_monthly_commissions(commissions: DataFrame) -> DataFrame:
-    return commissions.groupBy(*MONTH).agg(F.sum("commission").alias("company_commission"))
+    return commissions.groupBy(*calendar_month()).agg(F.sum("commission").alias("company_commission"))
 
 
 def company_salary_expense(salaries: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.money import money
 
 NO_SALE_DATE = dt.date(1751, 1, 1)
-MONTH = [F.month("date").alias("month"), F.year("date").alias("year")]
+def calendar_month() -> list[Column]:
+    """month and year of the call date, the grouping of every monthly figure."""
+    return [F.month("date").alias("month"), F.year("date").alias("year")]
 
 
 def latest_month_calls(calls: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def brokers_stats(calls: DataFrame) -> DataFrame:
 
 
 def brokers_monthly_stats(calls: DataFrame) -> DataFrame:
-    return calls.groupBy("broker_id", *MONTH).agg(*broker_stat_aggs())
+    return calls.groupBy("broker_id", *calendar_month()).agg(*broker_stat_aggs())
 
 
 def _top_per_group(stats: DataFrame, brokers: DataFrame, group: list[str]) -> DataFrame:

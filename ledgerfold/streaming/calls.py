@@ -9,7 +9,8 @@ warehouse current:
   incremental batch load (``ledgerfold.streaming.incremental``), with the
   micro-batch id as run number, so a batch replayed after a restart rewrites
   only its own output.
-* ``broker_daily_activity_stream`` and ``daily_commission_stream`` keep
+* ``broker_daily_activity`` and ``daily_commission``, written with
+  ``write_updates``, keep
   running totals per (broker, call date) and per call date in Spark's state
   store. Late lines (filed weeks after the call) update their call date's
   row, whatever its age: the grouping has no time limit, and its state grows
@@ -45,8 +46,14 @@ BATCH = "batch"
 COPY_DELAY = "3 days"
 
 
-def read_call_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """The call-log files landing in ``landing`` as a stream of lines."""
+def read_call_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1000) -> DataFrame:
+    """The call-log files landing in ``landing`` as a stream of lines.
+
+    Files are taken in landing order, up to ``files_per_trigger`` per
+    micro-batch. The copy watermark moves only between micro-batches, so lines
+    of one micro-batch are never late to each other; files landing more than
+    ``COPY_DELAY`` out of logged_at order would be.
+    """
     return (
         spark.readStream.schema(FEED_SCHEMAS["call_log"])
         .option("maxFilesPerTrigger", files_per_trigger)
