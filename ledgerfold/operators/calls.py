@@ -112,29 +112,39 @@ def with_dollar_value(lines: DataFrame, spots: DataFrame) -> DataFrame:
     """Adds ``value_money`` (exact decimal) for lines carrying stock_id and a parsed date.
 
     A '$' amount is taken as it is; a share count is priced at the stock's
-    price on exactly the call's date. The sign is dropped.
+    price on exactly the call's date. The sign is dropped. Only share-count
+    lines with a resolved stock meet the price table: every other line would
+    bring a NULL join key, and all NULL keys hash to one reducer when the
+    price table is too large to broadcast.
     """
     amount = unsigned_amount("value")
     is_shares = F.col("value").isNotNull() & ~F.col("value").endswith("$")
+    needs_price = is_shares & F.col("stock_id").isNotNull()
     prices = spots.select(
         F.col("stock_id").alias("_price_stock"), F.col("date").alias("_price_date"), money("value").alias("_price")
     )
-    keyed = lines.withColumn("_want_stock", F.when(is_shares, F.col("stock_id")))
-    joined = keyed.join(
-        prices,
-        (F.col("_want_stock") == F.col("_price_stock")) & (F.col("call_date") == F.col("_price_date")),
-        "left",
+    priced = (
+        lines.where(needs_price)
+        .join(
+            prices,
+            (F.col("stock_id") == F.col("_price_stock")) & (F.col("call_date") == F.col("_price_date")),
+            "left",
+        )
+        .withColumn("value_money", (amount * F.col("_price")).cast(MONEY))
+        .drop("_price_stock", "_price_date", "_price")
     )
-    value = F.when(F.col("value").isNull(), F.lit(None).cast(MONEY)).when(~is_shares, amount).otherwise(
-        (amount * F.col("_price")).cast(MONEY)
+    unpriced = lines.where(~needs_price).withColumn(
+        "value_money", F.when(is_shares, F.lit(None).cast(MONEY)).otherwise(amount)
     )
-    return joined.withColumn("value_money", value).drop("_want_stock", "_price_stock", "_price_date", "_price")
+    return priced.unionByName(unpriced)
 
 
 def fact_rows(valid: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: DataFrame) -> DataFrame:
     """Fact rows without call_id for valid parsed lines."""
     resolved = with_dollar_value(with_stock_id(with_broker_id(valid, brokers), stocks), spots)
+    ids = ["call_id"] if "call_id" in valid.columns else []
     return resolved.select(
+        *ids,
         *LINE_KEY,
         "broker_id",
         F.col("iid").alias("investor_id"),
@@ -145,7 +155,10 @@ def fact_rows(valid: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: Da
     )
 
 
-def with_call_ids(facts: DataFrame, first: int | Column = 1) -> DataFrame:
-    """Adds call_id 1..n (from ``first``) in (source_file, line_no) order, without a global sort task."""
-    numbered = with_line_ids(facts, "source_file", "line_no", "call_id", first=first)
-    return numbered.select("call_id", *FACT_COLUMNS)
+def with_call_ids(lines: DataFrame, first: int | Column = 1) -> DataFrame:
+    """Adds call_id 1..n (from ``first``) in (source_file, line_no) order, without a global sort task.
+
+    Ids depend only on the line keys, so valid lines can be numbered before
+    their ids and values are resolved; ``fact_rows`` keeps the column.
+    """
+    return with_line_ids(lines, "source_file", "line_no", "call_id", first=first)

@@ -46,6 +46,13 @@ def calls_full_info(
     return out.select(*[c for c in cols if c in out.columns])
 
 
+def calls_with_team_and_type(facts: DataFrame, brokers: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Fact rows with the broker's manager and the stock's type (no investor lookup)."""
+    return facts.join(brokers.select("broker_id", "manager_id"), "broker_id", "left").join(
+        stocks.select("stock_id", "stock_type"), "stock_id", "left"
+    )
+
+
 def transactions(calls: DataFrame) -> DataFrame:
     """Investor purchases (1) and sales (2)."""
     return calls.where(F.col("transactiontype").isin(1, 2))

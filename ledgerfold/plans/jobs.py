@@ -327,12 +327,12 @@ def with_company_commission(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def brokers_work_days(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return payroll.brokers_work_days(warehouse(spark, feeds_dir).calls_full_info)
+    return payroll.brokers_work_days(warehouse(spark, feeds_dir).calls_by_team)
 
 
 def brokers_monthly_commission(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = warehouse(spark, feeds_dir)
-    return to_output(payroll.brokers_monthly_commission(wh.calls_full_info, wh.rates))
+    return to_output(payroll.brokers_monthly_commission(wh.calls_by_team, wh.rates))
 
 
 def brokers_monthly_salary(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -393,12 +393,12 @@ def teams_stats_last_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def brokers_monthly_stats(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return to_output(performance.brokers_monthly_stats(warehouse(spark, feeds_dir).calls_full_info))
+    return to_output(performance.brokers_monthly_stats(warehouse(spark, feeds_dir).calls_by_team))
 
 
 def teams_monthly_stats(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = warehouse(spark, feeds_dir)
-    return to_output(performance.teams_monthly_stats(wh.calls_full_info, wh.dim_broker))
+    return to_output(performance.teams_monthly_stats(wh.calls_by_team, wh.dim_broker))
 
 
 def inactive_brokers_last_month(spark: SparkSession, feeds_dir: str) -> DataFrame:

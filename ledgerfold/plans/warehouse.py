@@ -128,7 +128,8 @@ class Warehouse:
 
     @cached_property
     def fact_call(self) -> DataFrame:
-        return calls.with_call_ids(self.fact_rows)
+        numbered = calls.with_call_ids(calls.valid_lines(self.parsed_calls))
+        return calls.fact_rows(numbered, self.feeds.brokers, self.feeds.stocks, self.dim_stock_spots)
 
     def _full_info(self, facts: DataFrame) -> DataFrame:
         return enrich.calls_full_info(facts, self.dim_broker, self.investor_currency, self.dim_stock)
@@ -138,6 +139,16 @@ class Warehouse:
         """Enriched calls without call_id."""
         return self._full_info(self.fact_rows)
 
+    @cached_property
+    def calls_by_team(self) -> DataFrame:
+        """Calls with manager and stock type but no currency: all that pay and team reports need.
+
+        Both lookups are bounded by the broker and stock lists, so the fact is
+        never shuffled to enrich it; the investor join is left to the reports
+        that use currency.
+        """
+        return enrich.calls_with_team_and_type(self.fact_rows, self.dim_broker, self.dim_stock)
+
     @cached_property
     def calls_full_info_with_ids(self) -> DataFrame:
         return self._full_info(self.fact_call)
@@ -153,7 +164,7 @@ class Warehouse:
     # ---------------------------------------------------------- pay and finance
     @cached_property
     def pay_parts(self) -> DataFrame:
-        return payroll.brokers_pay_parts(self.calls_full_info, self.rates)
+        return payroll.brokers_pay_parts(self.calls_by_team, self.rates)
 
     @property
     def salaries(self) -> DataFrame:
@@ -174,7 +185,7 @@ class Warehouse:
     # ---------------------------------------------------------- performance
     @cached_property
     def last_month_calls(self) -> DataFrame:
-        return performance.latest_month_calls(self.calls_full_info)
+        return performance.latest_month_calls(self.calls_by_team)
 
     @cached_property
     def brokers_stats_last_month(self) -> DataFrame:
@@ -197,3 +208,40 @@ def to_output(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
+    """Register the warehouse tables and reports as temporary views; returns their names.
+
+    The views are lazy: a query over them runs the plans they stand for,
+    with filters and projections pushed down as for any DataFrame.
+    """
+    tables = {
+        "stock_types": wh.stock_types,
+        "dim_stock": wh.dim_stock,
+        "dim_stock_spots": wh.dim_stock_spots,
+        "countries": wh.countries,
+        "email_providers": wh.email_providers,
+        "dim_investor": wh.dim_investor,
+        "exchange_rates": wh.exchange_rates,
+        "dim_manager": wh.dim_manager,
+        "dim_broker": wh.dim_broker,
+        "fact_call": to_output(wh.fact_call),
+        "calls_full_info": to_output(wh.calls_full_info_with_ids),
+        "brokers_monthly_salary": to_output(wh.salaries),
+        "company_monthly_commissions": to_output(wh.company_commissions),
+        "company_salary_expense": to_output(wh.company_expense),
+        "company_net_income": to_output(wh.net_income),
+        "brokers_stats_last_month": to_output(wh.brokers_stats_last_month),
+        "teams_stats_last_month": to_output(wh.teams_stats_last_month),
+    }
+    for name, df in tables.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + n for n in tables]
+
+
+def warehouse_sql(wh: Warehouse, sql: str, args: dict | None = None) -> DataFrame:
+    """Run Spark SQL over the warehouse views, with named parameters (``:name``) bound from ``args``."""
+    spark = wh.feeds.call_log.sparkSession
+    register_views(wh)
+    return spark.sql(sql, args=args or {})

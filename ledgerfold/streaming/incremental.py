@@ -83,17 +83,18 @@ def append_call_lines(
     """
     run = next_run(spark, store) if run is None else run
     lines = new_lines(spark, arrived, store, run)
-    facts = calls.fact_rows(calls.valid_lines(lines), brokers, stocks, spots)
+    valid = calls.valid_lines(lines)
     if with_ids:
         previous = stored(spark, fact_path(store))
         top = 0
         if previous is not None:
             found = previous.where(F.col(RUN) < run).agg(F.max("call_id")).first()[0]
             top = int(found) if found is not None else 0
-        facts = calls.with_call_ids(facts, first=top + 1)
+        valid = calls.with_call_ids(valid, first=top + 1)
         columns = ["call_id", *calls.FACT_COLUMNS]
     else:
         columns = list(calls.FACT_COLUMNS)
+    facts = calls.fact_rows(valid, brokers, stocks, spots)
     out = facts.select(*columns, F.trunc("date", "month").alias("call_month"))
     _write_run(out, fact_path(store), run, ["call_month"], calls.LINE_KEY)
     failures = calls.validate_call_log(lines)

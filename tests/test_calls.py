@@ -55,3 +55,16 @@ def test_call_ids_cover_valid_lines(spark):
     _, facts = fact(spark)
     ids = sorted((r["line_no"], r["call_id"]) for r in calls.with_call_ids(facts).collect())
     assert ids == [(2, 1), (3, 2), (4, 3), (5, 4), (6, 5)]
+
+
+def test_warehouse_sql_over_views(spark):
+    import support
+
+    from ledgerfold.plans.warehouse import Warehouse, warehouse_sql
+    from ledgerfold.sources.feeds import Feeds
+
+    wh = Warehouse(Feeds.from_parquet(spark, support.data_dir("sf0.001")))
+    top = warehouse_sql(
+        wh, "SELECT broker_id, salary FROM brokers_monthly_salary WHERE year = :y ORDER BY salary DESC LIMIT 1", {"y": 2023}
+    ).collect()
+    assert len(top) == 1 and top[0]["salary"] > 0
