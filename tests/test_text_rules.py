@@ -9,7 +9,7 @@ def test_email_provider_rule(spark):
     emails = ["Ann@QuillMail.com", "x@host.co.il", "nobody.com", "a@b.c", "  ", "x@Mail.com   ", None]
     df = spark.createDataFrame([(e,) for e in emails], "email string")
     got = [r[0] for r in df.select(email_provider("email")).collect()]
-    assert got == ["quillmail", "host.c", "nob", "", "", "mail", None]
+    assert got == ["quillmail", "host.c", "nobody", "", "", "mail", None]
 
 
 def test_day_first_dates(spark):
