@@ -108,35 +108,37 @@ def with_stock_id(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+# Lines that need no price join on one of this many negative stock keys.
+UNPRICED_KEYS = 4096
+
+
 def with_dollar_value(lines: DataFrame, spots: DataFrame) -> DataFrame:
     """Adds ``value_money`` (exact decimal) for lines carrying stock_id and a parsed date.
 
     A '$' amount is taken as it is; a share count is priced at the stock's
-    price on exactly the call's date. The sign is dropped. Only share-count
-    lines with a resolved stock meet the price table: every other line would
-    bring a NULL join key, and all NULL keys hash to one reducer when the
-    price table is too large to broadcast.
+    price on exactly the call's date. The sign is dropped. Lines that need no
+    price (no trade, dollar amounts, unresolved stock) are most of the log;
+    a NULL join key would send them all to one reducer whenever the price
+    table is too large to broadcast, so they join on a negative stock key
+    spread by a hash of the line, which no price row carries.
     """
     amount = unsigned_amount("value")
     is_shares = F.col("value").isNotNull() & ~F.col("value").endswith("$")
     needs_price = is_shares & F.col("stock_id").isNotNull()
-    prices = spots.select(
+    spread = -F.lit(1) - F.pmod(F.xxhash64(*LINE_KEY), F.lit(UNPRICED_KEYS))
+    keyed = lines.withColumn("_want_stock", F.when(needs_price, F.col("stock_id")).otherwise(spread))
+    prices = spots.where(F.col("stock_id") >= 0).select(
         F.col("stock_id").alias("_price_stock"), F.col("date").alias("_price_date"), money("value").alias("_price")
     )
-    priced = (
-        lines.where(needs_price)
-        .join(
-            prices,
-            (F.col("stock_id") == F.col("_price_stock")) & (F.col("call_date") == F.col("_price_date")),
-            "left",
-        )
-        .withColumn("value_money", (amount * F.col("_price")).cast(MONEY))
-        .drop("_price_stock", "_price_date", "_price")
+    joined = keyed.join(
+        prices,
+        (F.col("_want_stock") == F.col("_price_stock")) & (F.col("call_date") == F.col("_price_date")),
+        "left",
     )
-    unpriced = lines.where(~needs_price).withColumn(
-        "value_money", F.when(is_shares, F.lit(None).cast(MONEY)).otherwise(amount)
+    value = F.when(F.col("value").isNull(), F.lit(None).cast(MONEY)).when(~is_shares, amount).otherwise(
+        (amount * F.col("_price")).cast(MONEY)
     )
-    return priced.unionByName(unpriced)
+    return joined.withColumn("value_money", value).drop("_want_stock", "_price_stock", "_price_date", "_price")
 
 
 def fact_rows(valid: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: DataFrame) -> DataFrame:
