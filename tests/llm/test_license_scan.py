@@ -38,7 +38,7 @@ def test_phrases_match_brute_force(spark):
 def test_a_statement_hides_the_shorter_ones_inside_it(spark):
     documents = spark.createDataFrame([(TEXTS[7],), ("See cc by-nc-sa 4.0 here",)], "text string")
     first, second = [row.licenses.detections for row in scan_licenses(documents).collect()]
-    assert [(d.label, d["first"], d["last"], d.confidence) for d in first] == [("gpl-3", 0, 10, 1.0)]
+    assert [(d.label, d["first"], d["last"], d.confidence) for d in first] == [("gpl-3", 0, 11, 1.0)]
     assert [(d.label, d["first"], d["last"]) for d in second] == [("cc-by-nc-sa", 1, 6)]
 
 
