@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.decontamination import find_benchmark_passages, is_contaminated
+from ledgerfold.llm.language_id import is_held_out, learn_languages, with_language
 from ledgerfold.llm.license_scan import scan_licenses
+from ledgerfold.llm.ngram_join import similar_texts
 from ledgerfold.llm.token_counts import with_token_count
+from ledgerfold.llm.toxicity import learn_severity, with_toxicity
 from ledgerfold.llm.url_filter import UrlRule, judge_urls
 
 #: Verdict, host and start of the path of the URLs whose treatment is settled.
@@ -88,3 +91,29 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(fixed, ruled)), ",").alias("labels"),
         F.when(F.size(starts) > 0, 1.0).otherwise(F.coalesce(surest, F.lit(0.0))).alias("score"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model fitted without the held-out quarter."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = learn_languages(documents.where(~is_held_out(F.col("doc_id"))))
+    return with_language(documents.select("doc_id", "text"), model).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        F.col("language.name").alias("lang_pred"),
+        "language.score",
+        F.col("language.others").alias("other_langs"),
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of every document's text, and whether it counts as toxic."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    model = learn_severity(documents, table(spark, folder, "labels"))
+    return with_toxicity(documents, model).select("doc_id", "toxicity.*")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar texts that every document belongs to, named by its smallest id."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return similar_texts(documents).withColumnRenamed("component", "component_id")

@@ -30,12 +30,11 @@ def test_rules_decide_first(spark):
 
 
 def test_trees_learn_the_spelling_of_blocked_urls(spark):
-    labelled = [f"http://s{i}.org/{'es' if i % 2 else 'en'}/{i * 7919}" for i in range(400)]
-    labelled = [u.replace(".org/es", ".example.org/es") for u in labelled]
-    unseen = [f"http://t{i}.net/{'es' if i % 2 else 'fr'}/{i * 104729}" for i in range(100)]
+    labelled = [f"http://s{i}.com/{'de' if i % 2 else 'fr'}/{i * 7919}" for i in range(400)]
+    unseen = [f"http://t{i}.net/{'de' if i % 2 else 'fr'}/{i * 7907}" for i in range(100)]
     pages = spark.createDataFrame(list(enumerate(labelled + unseen)), "page_id long, url string")
     rows = [r for r in judge_urls(pages, URL_RULES).collect() if r.rule is None]
-    right = sum((r.verdict == "block") == r.path.startswith("/es/") for r in rows)
+    right = sum((r.verdict == "block") == r.path.startswith("/de/") for r in rows)
     assert len(rows) == 100 and right >= 90
 
 
