@@ -12,6 +12,11 @@ from pyspark.sql.types import StructType
 
 from ledgerfold.sources.storage import checkpoint_dir, fresh_folder
 
+RESULTS_AT_ONCE = 1_000
+
+#: Rows of a few numbers that are broadcast, at most; more are joined by shuffling.
+BROADCAST_ROWS = 1_000_000
+
 #: Bytes of the words used for matching phrases: ASCII letters (lower-cased), digits and
 #: every byte of a non-ASCII character. All other bytes separate words.
 MATCH_BYTES = bytes(
@@ -39,6 +44,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``BROADCAST_ROWS`` rows of a few numbers."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def text_function(
     make: Callable[[], Callable[..., tuple]], returns: str
 ) -> Callable[..., Column]:
@@ -56,11 +66,9 @@ def text_function(
         one = make()
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            yield pd.DataFrame([one(*row) for row in zip(*columns, strict=True)], columns=names)
+            # Results leave in smaller pieces than texts arrive in, to bound the memory they take.
+            for at in range(0, max(1, len(columns[0])), RESULTS_AT_ONCE):
+                rows = zip(*[column.iloc[at : at + RESULTS_AT_ONCE] for column in columns], strict=True)
+                yield pd.DataFrame([one(*row) for row in rows], columns=names)
 
     return run.asNondeterministic()
-
-
-def source_words(text: Column) -> Column:
-    """Number of words of ``text`` between white space, 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

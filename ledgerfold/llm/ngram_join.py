@@ -4,9 +4,9 @@ One minus the Jaccard similarity is a metric. Two texts within ``radius`` of eac
 share one of their first n-grams in a global order (rare ones first), so those n-grams are
 anchors around which texts meet. In each anchor's cell one text is the pivot, and all others
 are measured against it. This splits the cell into regions: what is within the radius is
-linked, and the rest stays open. The triangle inequality then closes pairs whose distances
-to a common pivot differ by more than the radius. New pivots divide what is left, and in the
-end the few open pairs are measured themselves, so that no link is missed.
+linked, and the rest stays open. New pivots divide what is left, and in the end the open pairs
+are measured themselves, so that no link is missed. Small sketches, whose distance is never
+larger than that of the sets, spare most measurements.
 
 Equal sets count as one from the start, and texts that are already connected are not
 compared again. So a large group of copies costs a few links for each, not one for each pair.
@@ -16,21 +16,28 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.common import stored, text_function
+from ledgerfold.llm.common import broadcast_if_small, stored, text_function
 from ledgerfold.llm.components import connected_components
 
 N = 4
 #: Least similarity of linked texts, in hundredths.
 PERCENT = 85
-#: Texts from which the frequent n-grams are learned; their order affects speed, not results.
-ORDER_SAMPLE = 5_000
+#: Share of the texts, and their least number, from which the frequent n-grams are learned.
+#: The order of n-grams affects speed, not results.
+ORDER_SHARE = 0.05
+ORDER_MIN_SAMPLE = 5_000
 ORDER_MIN_TEXTS = 3
+FREQUENT_NGRAMS = 2_000_000
+#: Bits of the parity sketch of a set, and of a second one that larger sets have besides.
+SKETCH_BITS = 1_024
+WIDE_SKETCH_BITS = 16_384
+WIDE_FROM = 500
 PIVOT_ROUNDS = 2
 #: Words whose hashes a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -68,18 +75,38 @@ def set_id(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
+def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Whether each of ``bits`` equal hash ranges holds an odd number of n-grams, as bits of longs.
+
+    Every n-gram that only one of two sets has turns one bit, so the sketches of two sets
+    differ in no more bits than the sets do in n-grams.
+    """
+    ranges = (shingles >> np.uint64(64 - bits.bit_length() + 1)).astype(np.int64)
+    odd = np.bincount(ranges, minlength=bits) % 2 == 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _frequent(texts: DataFrame, total: int) -> np.ndarray:
-    """n-grams that occur in several texts of a sample of about ``ORDER_SAMPLE``."""
-    share = int(1_000_000 * min(1.0, ORDER_SAMPLE / max(1, total)))
+    """The n-grams that occur in most texts of a sample, ``FREQUENT_NGRAMS`` at most."""
+    share = int(1_000_000 * min(1.0, max(ORDER_SHARE, ORDER_MIN_SAMPLE / max(1, total))))
 
     def make():
         shingler = Shingler()
-        return lambda text: (shingler.shingles(text).astype(np.int64).tolist(),)
+
+        def one(text: bytes | None):
+            shingles = shingler.shingles(text)
+            return (shingles[: len(shingles) // 3 + 1].view(np.int64),)
+
+        return one
 
     sample = texts.where(F.pmod(F.xxhash64("text_id", F.lit(1)), F.lit(1_000_003)) < share)
     found = sample.select(text_function(make, "shingles array<long>")("text").alias("found"))
     counted = found.select(F.explode("found.shingles").alias("shingle")).groupBy("shingle").count()
-    common = counted.where(F.col("count") >= ORDER_MIN_TEXTS).select("shingle").toPandas()["shingle"]
+    least = ORDER_MIN_TEXTS
+    counted = stored(counted.where(F.col("count") >= least), "frequent")
+    while counted.where(F.col("count") >= least).count() > FREQUENT_NGRAMS:
+        least *= 2
+    common = counted.where(F.col("count") >= least).select("shingle").toPandas()["shingle"]
     return np.sort(common.to_numpy(np.int64).astype(np.uint64))
 
 
@@ -100,7 +127,7 @@ def _signed(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 often = common[np.searchsorted(common, shingles).clip(max=len(common) - 1)] == shingles
             ordered = np.concatenate((shingles[~often], shingles[often]))
             needed = -(-PERCENT * size // 100)
-            return set_id(shingles), size, ordered[: size - needed + 1].astype(np.int64).tolist()
+            return set_id(shingles), size, ordered[: size - needed + 1].view(np.int64)
 
         return one
 
@@ -121,43 +148,80 @@ def _may_link(a: str, b: str) -> Column:
     )
 
 
+def _sketches_allow(one: Column, other: Column, sizes: Column) -> Column:
+    """Whether sets of ``sizes`` n-grams together can link, by the bits in which they differ."""
+    turned = F.aggregate(
+        F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits
+    )
+    return (sizes - turned) * (100 + PERCENT) >= 2 * PERCENT * sizes
+
+
 def _cells(signatures: DataFrame) -> DataFrame:
     """(anchor, set, size, at) of the sets that may link to another one at that anchor."""
     sets = signatures.where("set is not null").dropDuplicates(["set"])
     placed = sets.select("set", F.col("size").cast("int").alias("size"), F.posexplode("anchors").alias("at", "anchor"))
-    shared = placed.groupBy("anchor").count().where("count > 1").select("anchor")
-    met = stored(placed.join(shared, "anchor"), "cells")
+    row = Window.partitionBy("anchor").orderBy("set")
+    met = (
+        placed.select("*", F.lag("set").over(row).alias("before"), F.lead("set").over(row).alias("after"))
+        .where("before is not null or after is not null")
+        .drop("before", "after")
+    )
+    met = stored(met, "cells")
     partner = (F.col("a.anchor") == F.col("b.anchor")) & (F.col("a.set") != F.col("b.set")) & _may_link("a", "b")
     return stored(met.alias("a").join(met.alias("b"), partner, "left_semi"), "cells")
 
 
 def _shingles_of(texts: DataFrame, signatures: DataFrame, cells: DataFrame) -> DataFrame:
     """(set, shingles) of the sets in ``cells``, made again from one text of each."""
-    wanted = signatures.join(cells.select("set").distinct(), "set", "left_semi")
-    wanted = wanted.groupBy("set").agg(F.min("text_id").alias("text_id"))
+    one_row = F.min(F.struct("text_id", "key")).alias("row")
+    wanted = signatures.join(cells.select("set").distinct(), "set", "left_semi").groupBy("set").agg(one_row)
+    wanted = broadcast_if_small(stored(wanted.select("set", "row.*"), "wanted")).alias("w")
+    same = (F.col("t.text_id") == F.col("w.text_id")) & F.col("t.key").eqNullSafe(F.col("w.key"))
 
     def make():
         shingler = Shingler()
-        return lambda text: (shingler.shingles(text).astype(np.int64).tolist(),)
 
-    once = stored(wanted, "wanted").join(texts.select("text_id", "text"), "text_id")
-    found = once.select("set", text_function(make, "shingles array<long>")("text").alias("s"))
-    return stored(found.select("set", "s.shingles").dropDuplicates(["set"]), "shingles")
+        def one(text: bytes | None):
+            shingles = shingler.shingles(text)
+            size = len(shingles)
+            wide = parity_sketch(shingles, WIDE_SKETCH_BITS) if size >= WIDE_FROM else None
+            return size, parity_sketch(shingles, SKETCH_BITS), wide, shingles.view(np.int64)
 
+        return one
 
-def _measured(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs (a, b) with the number of n-grams that they share, and of those in either."""
-    left = shingles.select(F.col("set").alias("a"), F.col("shingles").alias("left"))
-    right = shingles.select(F.col("set").alias("b"), F.col("shingles").alias("right"))
-    both = F.size(F.array_intersect("left", "right"))
+    found = texts.alias("t").join(wanted, same).select("w.set", "t.text")
+    made = text_function(make, "size long, sketch array<long>, wide array<long>, shingles array<long>")("text").alias("s")
+    return stored(found.select("set", made).select("set", "s.*"), "shingles")
+
+
+def _side_by_side(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """The ``pairs`` (a, b) with the sizes of both sets together, and ``column`` of each."""
+    lefts = sets.join(broadcast_if_small(pairs), F.col("set") == F.col("a"))
+    others = broadcast_if_small(pairs.select("b").distinct())
+    rights = sets.join(others, F.col("set") == F.col("b"), "left_semi")
     return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", both.alias("common"), (F.size("left") + F.size("right")).alias("sizes"))
-        .select("a", "b", "common", (F.col("sizes") - F.col("common")).alias("union"))
+        lefts.select("a", "b", F.col("size").alias("size_a"), F.col(column).alias("left"))
+        .join(rights.select(F.col("set").alias("b"), F.col("size").alias("size_b"), F.col(column).alias("right")), "b")
+        .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "left", "right")
     )
 
 
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that link.
+
+    The small sketches rule out most others; the n-grams themselves decide the rest.
+    """
+    near = stored(pairs, "pairs")
+    allowed = F.coalesce(_sketches_allow(F.col("left"), F.col("right"), F.col("sizes")), F.lit(True))
+    for sketch in ("sketch", "wide"):
+        near = stored(_side_by_side(near, sets, sketch).where(allowed).select("a", "b"), "near")
+    common = F.size(F.array_intersect("left", "right"))
+    linked = _side_by_side(near, sets, "shingles").where(
+        common * (100 + PERCENT) >= PERCENT * F.col("sizes")
+    )
+    return stored(linked.select("a", "b"), "linked")
+
+
 def similar_texts(documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, n_shingles, component) for every row of ``documents``.
 
@@ -191,20 +255,23 @@ def similar_texts(documents: DataFrame, *, key: str = "doc_id", text: str = "tex
                 .where("open")
                 .select("anchor", "pivot.*")
             )
+            allowed = F.lit(True)
         else:
-            pivots = grouped
+            # All that is still open. The sketches keep unlike texts of one anchor from pairing up.
+            grouped = pivots = grouped.join(shingles.select("set", "sketch"), "set")
+            allowed = (F.col("a.set") < F.col("b.set")) & _sketches_allow(
+                F.col("a.sketch"), F.col("b.sketch"), F.col("a.size") + F.col("b.size")
+            )
         met = grouped.alias("a").join(
             pivots.alias("b"),
             (F.col("a.anchor") == F.col("b.anchor"))
             & (F.col("a.component") != F.col("b.component"))
-            & ((F.col("a.set") < F.col("b.set")) | F.lit(turn < PIVOT_ROUNDS))
-            & _may_link("a", "b"),
+            & _may_link("a", "b")
+            & allowed,
         )
         pairs = met.select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")).distinct()
-        close = stored(_measured(pairs, shingles), "measured").where(
-            F.col("common") * 100 >= PERCENT * F.col("union")
-        )
-        links = close.select("a", "b") if links is None else links.union(close.select("a", "b"))
+        found = _links(pairs, shingles)
+        links = found if links is None else links.union(found)
         groups = connected_components(links)
     named = signatures.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set")

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.decontamination import find_benchmark_passages, is_contaminated
 from ledgerfold.llm.language_id import is_held_out, learn_languages, with_language
 from ledgerfold.llm.license_scan import scan_licenses
+from ledgerfold.llm.mixing import mixture_shares
 from ledgerfold.llm.ngram_join import similar_texts
+from ledgerfold.llm.quality import judge_quality
 from ledgerfold.llm.token_counts import with_token_count
+from ledgerfold.llm.top_k_search import highest_inner_products
 from ledgerfold.llm.toxicity import learn_severity, with_toxicity
 from ledgerfold.llm.url_filter import UrlRule, judge_urls
 
@@ -28,6 +31,9 @@ URL_RULES = [
     UrlRule("block", "com", "/de/"),
 ]
 
+#: Weights of the sources of the mixture, in turn.
+SOURCE_WEIGHTS = (3, 1, 2)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -117,3 +123,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar texts that every document belongs to, named by its smallest id."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     return similar_texts(documents).withColumnRenamed("component", "component_id")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mixture of all sources takes."""
+    return mixture_shares(table(spark, folder, "documents"), SOURCE_WEIGHTS)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner products for every twentieth vector."""
+    return highest_inner_products(table(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, by its text, its source and its language section there."""
+    return judge_quality(
+        table(spark, folder, "documents"),
+        table(spark, folder, "labels"),
+        host=F.col("source"),
+        path=F.col("lang"),
+    )
