@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # Day-first dates in the feeds, e.g. 05/03/2023 is 5 March 2023.
 DAY_FIRST = "dd/MM/yyyy"
-_DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+_DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 # A call value: optional '-', digits, optional '.digits', optional trailing '$'.
-_WELL_FORMED_VALUE = r"^-?[0-9]+(\.[0-9]+)?\$?$"
+_WELL_FORMED_VALUE = r"^-?[0-9]+(\.[0-9]+)?\$?\z"
 
 
 def col(c: str | Column) -> Column:
@@ -28,7 +28,7 @@ def name_key(c: str | Column) -> Column:
 
 def is_all_digits(c: str | Column) -> Column:
     """True when the text is one or more ASCII digits (NULL stays NULL)."""
-    return col(c).rlike(r"^[0-9]+$")
+    return col(c).rlike(r"^[0-9]+\z")
 
 
 def parse_day_first(c: str | Column) -> Column:

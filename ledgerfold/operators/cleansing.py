@@ -53,7 +53,7 @@ def cleaned_email(email: str | Column, provider_allowed: str | Column) -> Column
 def lower_provider(email: str | Column, provider: str | Column) -> Column:
     """Replace every occurrence of the provider, found ignoring case, by the lower-case provider."""
     e, p = col(email), col(provider)
-    pattern = F.concat(F.lit("(?i)\\Q"), p, F.lit("\\E"))
+    pattern = F.concat(F.lit("(?iu)\\Q"), p, F.lit("\\E"))
     replacement = F.regexp_replace(p, r"([\\$])", r"\\$1")
     return F.when(e.isNull(), e).when((p.isNull()) | (p == ""), e).otherwise(F.regexp_replace(e, pattern, replacement))
 

@@ -199,7 +199,7 @@ def load_dim_investor(spark: SparkSession, feeds_dir: str) -> DataFrame:
     _report(
         spark,
         feeds_dir,
-        "report_rejected_emails",
+        "dim_investor_rejected_emails",
         cleansing.rejected_emails(wh.feeds.past_investors, wh.feeds.new_investors, wh.email_providers),
         "e-mail addresses with unknown providers",
     )
@@ -273,7 +273,7 @@ def _fact_for_storage(facts: DataFrame) -> DataFrame:
 def load_fact_call(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Fact table: quarantines failing lines, reports dangling ids, stores partitioned by call month."""
     wh = warehouse(spark, feeds_dir)
-    _report(spark, feeds_dir, "quarantine_call_lines", wh.call_failures, "call-log lines quarantined")
+    _report(spark, feeds_dir, "fact_call_quarantine", wh.call_failures, "call-log lines quarantined")
     stored = _store(
         spark,
         feeds_dir,

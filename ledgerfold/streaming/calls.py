@@ -42,17 +42,12 @@ from ledgerfold.streaming.incremental import append_call_lines
 
 BATCH = "batch"
 
-# How long after a line's logged_at a re-delivered copy may still arrive.
-COPY_DELAY = "3 days"
-
 
 def read_call_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1000) -> DataFrame:
     """The call-log files landing in ``landing`` as a stream of lines.
 
     Files are taken in landing order, up to ``files_per_trigger`` per
-    micro-batch. The copy watermark moves only between micro-batches, so lines
-    of one micro-batch are never late to each other; files landing more than
-    ``COPY_DELAY`` out of logged_at order would be.
+    micro-batch.
     """
     return (
         spark.readStream.schema(FEED_SCHEMAS["call_log"])
@@ -61,20 +56,20 @@ def read_call_stream(spark: SparkSession, landing: str, files_per_trigger: int =
     )
 
 
-def distinct_stream_lines(stream: DataFrame, copy_delay: str = COPY_DELAY) -> DataFrame:
-    """Lines of the stream with re-delivered copies dropped and call_date parsed."""
-    return (
-        stream.withWatermark("logged_at", copy_delay)
-        .dropDuplicates([*calls.LINE_KEY, "logged_at"])
-        .withColumn("call_date", parse_day_first("call_date"))
-    )
+def distinct_stream_lines(stream: DataFrame) -> DataFrame:
+    """Lines of the stream with re-delivered copies dropped and call_date parsed.
+
+    There is no watermark: a line counts however late its file lands. The state keeps the key
+    of every line, so on long streams use a state store that holds it on disk.
+    """
+    return stream.dropDuplicates(calls.LINE_KEY).withColumn("call_date", parse_day_first("call_date"))
 
 
 def stream_fact_rows(
-    stream: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: DataFrame, copy_delay: str = COPY_DELAY
+    stream: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: DataFrame
 ) -> DataFrame:
     """Fact rows (without call_id) of the valid distinct lines of the stream."""
-    lines = distinct_stream_lines(stream, copy_delay)
+    lines = distinct_stream_lines(stream)
     return calls.fact_rows(calls.valid_lines(lines), brokers, stocks, spots)
 
 

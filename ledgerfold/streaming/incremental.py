@@ -23,6 +23,9 @@ from ledgerfold.sources.storage import table_exists, table_path
 
 RUN = "run"
 
+# The columns of stored lines that later runs look at.
+BOOKKEEPING = f"source_file string, line_no long, call_id long, {RUN} int"
+
 
 def fact_path(store: str) -> str:
     return table_path(store, "fact_call")
@@ -33,16 +36,19 @@ def quarantine_path(store: str) -> str:
 
 
 def stored(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if table_exists(spark, path) else None
+    """What a stored table tells of earlier runs; also of runs that left no rows."""
+    return spark.read.schema(BOOKKEEPING).parquet(path) if table_exists(spark, path) else None
 
 
 def next_run(spark: SparkSession, store: str) -> int:
     """One more than the largest committed run number (0 for an empty store)."""
-    facts = stored(spark, fact_path(store))
-    if facts is None:
-        return 0
-    last = facts.agg(F.max(RUN)).first()[0]
-    return 0 if last is None else int(last) + 1
+    last = -1
+    # A run with only bad lines leaves rows in the quarantine alone.
+    for path in (fact_path(store), quarantine_path(store)):
+        table = stored(spark, path)
+        found = table.agg(F.max(RUN)).first()[0] if table is not None else None
+        last = max(last, -1 if found is None else int(found))
+    return last + 1
 
 
 def _keys_already_stored(spark: SparkSession, path: str, arriving_files: DataFrame, before_run: int) -> DataFrame | None:
@@ -99,7 +105,7 @@ def append_call_lines(
     _write_run(out, fact_path(store), run, ["call_month"], calls.LINE_KEY)
     failures = calls.validate_call_log(lines)
     _write_run(failures, quarantine_path(store), run, [], calls.LINE_KEY)
-    return spark.read.parquet(fact_path(store)).where(F.col(RUN) == run).select(*columns)
+    return spark.read.schema(out.schema).parquet(table_path(fact_path(store), f"{RUN}={run}")).select(*columns)
 
 
 def _write_run(df: DataFrame, path: str, run: int, partition_by: list[str], sort_by: list[str]) -> None:
