@@ -27,9 +27,9 @@ TRAINING_WORDS = 120
 #: Words between changes of language in the training sequences, on average.
 STRETCH = 30
 FEATURE_BUCKETS = 1 << 15
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Characters of text whose words are labelled together in a Python worker.
-CHARACTERS_AT_ONCE = 4_000_000
+CHARACTERS_AT_ONCE = 1_500_000
 
 UNKNOWN = "und"
 _LETTERS = regex.compile(r"\p{L}+")
