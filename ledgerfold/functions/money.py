@@ -14,9 +14,12 @@ from pyspark.sql.types import DecimalType
 
 from ledgerfold.functions.text import col, is_well_formed_value
 
-# Money inside the engine: 18 integer digits and 6 decimals. Products with a
-# four-decimal rate fit decimal(30,10), and their sums decimal(38,10).
-MONEY = DecimalType(24, 6)
+# Money in sums: 16 integer digits and 12 decimals. Products with a four-decimal rate and
+# their sums keep every digit. An amount that does not fit raises an error.
+MONEY = DecimalType(28, 12)
+# Shares and prices whose product keeps every digit.
+SHARES = DecimalType(20, 6)
+PRICE = DecimalType(17, 10)
 RATE = DecimalType(6, 4)
 
 
@@ -34,13 +37,12 @@ def to_double(c: str | Column) -> Column:
 
 
 def unsigned_amount(value_text: str | Column) -> Column:
-    """Absolute amount of a well-formed call value: sign and '$' stripped.
+    """Digits of a well-formed call value, as text: sign and '$' stripped.
 
     NULL for NULL or malformed text; the caller quarantines malformed lines.
     """
     text = col(value_text)
-    digits = F.regexp_replace(text, r"^-|\$$", "")
-    return F.when(is_well_formed_value(text), digits.try_cast(MONEY))
+    return F.when(is_well_formed_value(text), F.regexp_replace(text, r"^-|\$$", ""))
 
 
 def is_dollar_amount(value_text: str | Column) -> Column:

@@ -4,20 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ledgerfold.functions.money import money
-
-def calendar_month() -> list[Column]:
-    """month and year of the call date, the grouping of every monthly figure."""
-    return [F.month("date").alias("month"), F.year("date").alias("year")]
-def _zero() -> Column:
-    return F.lit(0).cast(DecimalType(38, 6))
+from ledgerfold.functions.text import calendar_month
 
 
 def _sum_of_type(t: int) -> Column:
     """Sum of values of transaction type ``t``; NULLs skipped, 0 when none."""
-    return F.coalesce(F.sum(F.when(F.col("transactiontype") == t, money("transaction_value_dollars"))), _zero())
+    return F.coalesce(F.sum(F.when(F.col("transactiontype") == t, money("transaction_value_dollars"))), F.lit(0))
 
 
 def stock_monthly_turnover(txns: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import MONEY, money, to_double, unsigned_amount
+from ledgerfold.functions.money import PRICE, SHARES, unsigned_amount
 from ledgerfold.functions.text import is_all_digits, is_well_formed_value, name_key, parse_day_first
 from ledgerfold.operators.keys import with_line_ids
-from ledgerfold.operators.lookups import unique_name_lookup
+from ledgerfold.operators.lookups import missing_key, unique_name_lookup
 
 LINE_KEY = ["source_file", "line_no"]
 PARSED_COLUMNS = ["source_file", "line_no", "broker", "call_date", "stock", "value", "iid", "month", "logged_at"]
@@ -40,7 +40,19 @@ def distinct_lines(call_log: DataFrame) -> DataFrame:
 
 def parse_call_log(call_log: DataFrame) -> DataFrame:
     """Distinct lines with call_date parsed from dd/MM/yyyy (NULL when not a real date)."""
-    return distinct_lines(call_log).withColumn("call_date", parse_day_first("call_date")).select(*PARSED_COLUMNS)
+    return distinct_lines(dated_lines(call_log))
+
+
+def dated_lines(call_log: DataFrame) -> DataFrame:
+    return call_log.withColumn("call_date", parse_day_first("call_date")).select(*PARSED_COLUMNS)
+
+
+def in_latest_month(lines: DataFrame, call_log: DataFrame) -> DataFrame:
+    """The dated lines in the calendar month of the latest valid call of ``call_log``."""
+    month = F.trunc("call_date", "month")
+    latest = valid_lines(dated_lines(call_log)).agg(F.max(month).alias("_month"))
+    # One-row frame: broadcasting it is bounded whatever the data size.
+    return lines.join(F.broadcast(latest), month == F.col("_month")).drop("_month")
 
 
 def failure_reason(call_date_col: str = "call_date", value_col: str = "value"):
@@ -84,10 +96,10 @@ def with_broker_id(lines: DataFrame, brokers: DataFrame) -> DataFrame:
     """Adds broker_id: digits are the id itself, other text a unique name match, else NULL."""
     text = F.trim(F.col("broker"))
     by_digits = is_all_digits(text)
-    keyed = lines.withColumn("_broker_key", F.when(~by_digits, F.lower(text)))
+    keyed = lines.withColumn("_broker_key", F.when(~by_digits, F.lower(text)).otherwise(missing_key(LINE_KEY).cast("string")))
     return (
         keyed.join(broker_name_lookup(brokers), "_broker_key", "left")
-        .withColumn("broker_id", F.when(by_digits, text.try_cast("long")).otherwise(F.col("_broker_by_name")))
+        .withColumn("broker_id", F.when(by_digits, text.try_cast("long")).when(~by_digits, F.col("_broker_by_name")))
         .drop("_broker_key", "_broker_by_name")
     )
 
@@ -97,26 +109,22 @@ def with_stock_id(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     text = F.trim(F.col("stock"))
     traded = F.col("value").isNotNull()
     by_digits = is_all_digits(text)
-    keyed = lines.withColumn("_stock_key", F.when(traded & ~by_digits, F.lower(text)))
+    keyed = lines.withColumn("_stock_key", F.when(traded & ~by_digits, F.lower(text)).otherwise(missing_key(LINE_KEY).cast("string")))
     return (
         keyed.join(stock_name_lookup(stocks), "_stock_key", "left")
         .withColumn(
             "stock_id",
-            F.when(traded & by_digits, text.try_cast("long")).when(traded, F.col("_stock_by_name")),
+            F.when(traded & by_digits, text.try_cast("long")).when(traded & ~by_digits, F.col("_stock_by_name")),
         )
         .drop("_stock_key", "_stock_by_name")
     )
 
 
-# Lines that need no price join on one of this many negative stock keys.
-UNPRICED_KEYS = 4096
-
-
 def with_dollar_value(lines: DataFrame, spots: DataFrame) -> DataFrame:
-    """Adds ``value_money`` (exact decimal) for lines carrying stock_id and a parsed date.
+    """Adds ``transaction_value_dollars`` for lines carrying stock_id and a parsed date.
 
     A '$' amount is taken as it is; a share count is priced at the stock's
-    price on exactly the call's date. The sign is dropped. Lines that need no
+    price on exactly the call's date, in exact decimals. The sign is dropped. Lines that need no
     price (no trade, dollar amounts, unresolved stock) are most of the log;
     a NULL join key would send them all to one reducer whenever the price
     table is too large to broadcast, so they join on a negative stock key
@@ -125,20 +133,19 @@ def with_dollar_value(lines: DataFrame, spots: DataFrame) -> DataFrame:
     amount = unsigned_amount("value")
     is_shares = F.col("value").isNotNull() & ~F.col("value").endswith("$")
     needs_price = is_shares & F.col("stock_id").isNotNull()
-    spread = -F.lit(1) - F.pmod(F.xxhash64(*LINE_KEY), F.lit(UNPRICED_KEYS))
-    keyed = lines.withColumn("_want_stock", F.when(needs_price, F.col("stock_id")).otherwise(spread))
+    keyed = lines.withColumn("_want_stock", F.when(needs_price, F.col("stock_id")).otherwise(missing_key(LINE_KEY)))
     prices = spots.where(F.col("stock_id") >= 0).select(
-        F.col("stock_id").alias("_price_stock"), F.col("date").alias("_price_date"), money("value").alias("_price")
+        F.col("stock_id").alias("_price_stock"), F.col("date").alias("_price_date"), F.col("value").cast(PRICE).alias("_price")
     )
     joined = keyed.join(
         prices,
         (F.col("_want_stock") == F.col("_price_stock")) & (F.col("call_date") == F.col("_price_date")),
         "left",
     )
-    value = F.when(F.col("value").isNull(), F.lit(None).cast(MONEY)).when(~is_shares, amount).otherwise(
-        (amount * F.col("_price")).cast(MONEY)
+    value = F.when(F.col("value").endswith("$"), amount.cast("double")).when(
+        needs_price, (amount.cast(SHARES) * F.col("_price")).cast("double")
     )
-    return joined.withColumn("value_money", value).drop("_want_stock", "_price_stock", "_price_date", "_price")
+    return joined.withColumn("transaction_value_dollars", value).drop("_want_stock", "_price_stock", "_price_date", "_price")
 
 
 def fact_rows(valid: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: DataFrame) -> DataFrame:
@@ -153,7 +160,7 @@ def fact_rows(valid: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: Da
         F.col("call_date").alias("date"),
         classify().alias("transactiontype"),
         "stock_id",
-        to_double("value_money").alias("transaction_value_dollars"),
+        "transaction_value_dollars",
     )
 
 

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import money, rate
+from ledgerfold.operators.lookups import left_lookup
 from ledgerfold.rates import DEFAULT_RATES, PayRates
 
+LINE_KEY = ["source_file", "line_no"]
+
 
 def investor_currency(investor_countries: DataFrame, country_table: DataFrame) -> DataFrame:
     """investor_id, currency: the currency of each investor's country (one row per investor)."""
@@ -24,11 +27,8 @@ def calls_full_info(
 
     Every lookup has one row per key, so the row count equals the fact's.
     """
-    out = (
-        facts.join(brokers.select("broker_id", "manager_id"), "broker_id", "left")
-        .join(currencies, "investor_id", "left")
-        .join(stocks.select("stock_id", "stock_type"), "stock_id", "left")
-    )
+    teamed = left_lookup(facts, brokers.select("broker_id", "manager_id"), "broker_id", LINE_KEY)
+    out = with_stock_type(teamed.join(currencies, "investor_id", "left"), stocks)
     cols = [
         "call_id",
         "source_file",
@@ -46,11 +46,8 @@ def calls_full_info(
     return out.select(*[c for c in cols if c in out.columns])
 
 
-def calls_with_team_and_type(facts: DataFrame, brokers: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Fact rows with the broker's manager and the stock's type (no investor lookup)."""
-    return facts.join(brokers.select("broker_id", "manager_id"), "broker_id", "left").join(
-        stocks.select("stock_id", "stock_type"), "stock_id", "left"
-    )
+def with_stock_type(facts: DataFrame, stocks: DataFrame) -> DataFrame:
+    return left_lookup(facts, stocks.select("stock_id", "stock_type"), "stock_id", LINE_KEY)
 
 
 def transactions(calls: DataFrame) -> DataFrame:

@@ -60,11 +60,18 @@ def orphan_references(child: DataFrame, column: str, parent: DataFrame, parent_k
 
 
 def check_foreign_keys(facts: DataFrame, brokers: DataFrame, investors: DataFrame, stocks: DataFrame) -> DataFrame:
-    return (
-        orphan_references(facts, "broker_id", brokers, "broker_id", "broker_id")
-        .unionByName(orphan_references(facts, "investor_id", investors, "investor_id", "investor_id"))
-        .unionByName(orphan_references(facts, "stock_id", stocks, "stock_id", "stock_id"))
+    """ref, value, n_rows for the facts' ids with no dimension row; the facts are read and counted once."""
+    parents = {"broker_id": brokers, "investor_id": investors, "stock_id": stocks}
+    ids = F.array(*[F.struct(F.lit(c).alias("ref"), F.col(c).cast("long").alias("value")) for c in parents])
+    counts = (
+        facts.select(F.explode(ids).alias("_id"))
+        .select("_id.*")
+        .where(F.col("value").isNotNull())
+        .groupBy("ref", "value")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+    known = [df.select(F.lit(c).alias("ref"), F.col(c).cast("long").alias("value")) for c, df in parents.items()]
+    return counts.join(reduce(DataFrame.unionByName, known), ["ref", "value"], "left_anti")
 
 
 def width_violations(df: DataFrame, widths: dict[str, int], table_name: str) -> DataFrame:

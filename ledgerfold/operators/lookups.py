@@ -22,6 +22,21 @@ def unique_name_lookup(df: DataFrame, key: Column, value: str, key_col: str = "l
     )
 
 
+#: Rows without a key join on one of this many negative keys.
+MISSING_KEYS = 4096
+
+
+def missing_key(row_key: list[str]) -> Column:
+    """A negative key, by a hash of the row, so that rows without a key do not meet in one task."""
+    return -F.lit(1) - F.pmod(F.xxhash64(*row_key), F.lit(MISSING_KEYS))
+
+
+def left_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_key: list[str]) -> DataFrame:
+    """Left join on ``key``, an id that is never negative, with rows without a key spread evenly."""
+    keyed = rows.withColumn("_key", F.coalesce(F.col(key), missing_key(row_key)))
+    return keyed.join(lookup.where(F.col(key) >= 0).withColumnRenamed(key, "_key"), "_key", "left").drop("_key")
+
+
 def containment_matches(texts: DataFrame, text_col: str, names: DataFrame, name_col: str) -> DataFrame:
     """Pairs (text, name) where the name occurs in the text, ignoring case.
 
@@ -31,7 +46,7 @@ def containment_matches(texts: DataFrame, text_col: str, names: DataFrame, name_
     bounded by text length times the longest name, and the join is an
     ordinary hash join, so neither side has to be broadcast.
     """
-    longest = names.agg(F.max(F.length(name_col)).alias("m")).first()["m"] or 0
+    longest = names.agg(F.max(F.length(F.lower(name_col))).alias("m")).first()["m"] or 0
     longest = max(int(longest), 1)
     lowered = (
         texts.where(F.col(text_col).isNotNull())

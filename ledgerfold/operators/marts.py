@@ -55,10 +55,9 @@ def mart_bookkeeping(salaries: DataFrame, brokers: DataFrame) -> tuple[DataFrame
     return mart, unknown
 
 
-def mart_cfo(commissions: DataFrame, expense: DataFrame) -> DataFrame:
-    joined = commissions.join(expense, ["month", "year"])
+def mart_cfo(finance: DataFrame) -> DataFrame:
     texts = with_report_text(
-        joined,
+        finance,
         [
             ("commissions", "company_commission", "$"),
             ("expense_on_salaries", "company_expense", "$"),

@@ -11,12 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerfold.functions.money import money, rate
+from ledgerfold.functions.text import calendar_month
 from ledgerfold.rates import DEFAULT_RATES, PayRates
 
-def calendar_month() -> list[Column]:
-    """month and year of the call date, the grouping of every monthly figure."""
-    return [F.month("date").alias("month"), F.year("date").alias("year")]
-
 
 def broker_commission(rates: PayRates = DEFAULT_RATES) -> Column:
     v = money("transaction_value_dollars")
@@ -46,24 +43,35 @@ def brokers_monthly_commission(calls: DataFrame, rates: PayRates = DEFAULT_RATES
     )
 
 
+def commission_by_stock_type(calls: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:
+    return (
+        calls.where(F.col("transactiontype") == 1)
+        .groupBy("broker_id", *calendar_month(), "stock_type")
+        .agg(F.sum(broker_commission(rates)).alias("commission"))
+    )
+
+
 def brokers_pay_parts(calls: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:
     """broker_id, month, year, work_days, monthly_commission, salary in one aggregation.
 
     Work days and commission come from the same shuffle; a broker-month
     without any purchase gets no row, so no base pay either.
     """
+    worked = calls.where(is_work_call() & F.col("broker_id").isNotNull())
+    parts = worked.groupBy("broker_id", *calendar_month()).agg(*_pay_aggs(rates)).where("_has_purchase")
+    return _with_salary(parts, rates).drop("_has_purchase")
+
+
+def _pay_aggs(rates: PayRates) -> list[Column]:
     purchase = F.col("transactiontype") == 1
-    parts = (
-        calls.where(is_work_call() & F.col("broker_id").isNotNull())
-        .groupBy("broker_id", *calendar_month())
-        .agg(
-            F.count_distinct("date").alias("work_days"),
-            F.sum(F.when(purchase, broker_commission(rates))).alias("monthly_commission"),
-            F.max(purchase.cast("int")).alias("_has_purchase"),
-        )
-        .where(F.col("_has_purchase") == 1)
-        .drop("_has_purchase")
-    )
+    return [
+        F.count_distinct(F.when(is_work_call(), F.col("date"))).alias("work_days"),
+        F.sum(F.when(purchase, broker_commission(rates))).alias("monthly_commission"),
+        F.bool_or(purchase).alias("_has_purchase"),
+    ]
+
+
+def _with_salary(parts: DataFrame, rates: PayRates) -> DataFrame:
     base = (F.col("work_days").cast(DecimalType(20, 0)) * F.lit(rates.daily_base_pay)).cast(DecimalType(24, 2))
     return parts.withColumn("base_pay", base).withColumn("salary", F.col("base_pay") + F.col("monthly_commission"))
 
@@ -80,8 +88,31 @@ def company_salary_expense(salaries: DataFrame) -> DataFrame:
     return salaries.groupBy("month", "year").agg(F.sum("salary").alias("company_expense"))
 
 
-def company_net_income(commissions: DataFrame, expense: DataFrame) -> DataFrame:
-    return commissions.join(expense, ["month", "year"]).select(
+def company_finance(commissions: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:
+    """company_commission and company_expense of every month that paid a salary.
+
+    ``commissions`` are all calls with the firm's commission, NULL where there was no trade. They
+    are summed per broker and month once, for both figures, and then per month.
+    """
+    per_broker = commissions.groupBy("broker_id", *calendar_month()).agg(
+        *_pay_aggs(rates), F.sum("commission").alias("_commission")
+    )
+    paid = F.col("_has_purchase") & F.col("broker_id").isNotNull()
+    return (
+        _with_salary(per_broker, rates)
+        .groupBy("month", "year")
+        .agg(
+            F.sum("_commission").alias("company_commission"),
+            F.sum(F.when(paid, F.col("salary"))).alias("company_expense"),
+            F.bool_or(paid).alias("_paid"),
+        )
+        .where("_paid")
+        .drop("_paid")
+    )
+
+
+def company_net_income(finance: DataFrame) -> DataFrame:
+    return finance.select(
         "month", "year", (F.col("company_commission") - F.col("company_expense")).alias("company_net_income")
     )
 
@@ -104,7 +135,7 @@ def broker_salary_change(salaries: DataFrame) -> DataFrame:
 def daily_company_commission(commissions: DataFrame) -> DataFrame:
     """Commission per call date with a month-to-date running total."""
     daily = commissions.groupBy("date").agg(
-        F.coalesce(F.sum("commission"), F.lit(0).cast(DecimalType(38, 10))).alias("day_commission")
+        F.coalesce(F.sum("commission"), F.lit(0)).alias("day_commission")
     )
     w = (
         Window.partitionBy(F.year("date"), F.month("date"))

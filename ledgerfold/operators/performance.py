@@ -12,23 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import money
+from ledgerfold.functions.text import calendar_month
 
 NO_SALE_DATE = dt.date(1751, 1, 1)
-def calendar_month() -> list[Column]:
-    """month and year of the call date, the grouping of every monthly figure."""
-    return [F.month("date").alias("month"), F.year("date").alias("year")]
-
-
-def latest_month_calls(calls: DataFrame) -> DataFrame:
-    """Calls in the calendar month of the greatest call date (not max year with max month)."""
-    latest = calls.agg(F.max("date").alias("_latest")).select(
-        F.year("_latest").alias("_ly"), F.month("_latest").alias("_lm")
-    )
-    # One-row frame: broadcasting it is bounded whatever the data size.
-    joined = calls.join(
-        F.broadcast(latest), (F.year("date") == F.col("_ly")) & (F.month("date") == F.col("_lm"))
-    )
-    return joined.drop("_ly", "_lm")
 
 
 def _purchase_value() -> Column:
@@ -59,26 +45,21 @@ def brokers_monthly_stats(calls: DataFrame) -> DataFrame:
     return calls.groupBy("broker_id", *calendar_month()).agg(*broker_stat_aggs())
 
 
-def _top_per_group(stats: DataFrame, brokers: DataFrame, group: list[str]) -> DataFrame:
-    """Broker with the largest non-NULL purchase total per manager (and group); lowest id wins ties.
+def _best_broker() -> Column:
+    """The broker with the largest non-NULL purchase total; the lowest id wins ties.
 
     A max over (total, -broker_id) is a plain aggregation with map-side
     combining, so no team's rows have to be sorted in one task.
     """
-    teams = brokers.select("broker_id", "manager_id")
-    best = F.max(F.struct(F.col("overall_customers_investment"), (-F.col("broker_id")).alias("neg_id")))
-    return (
-        stats.where(F.col("overall_customers_investment").isNotNull())
-        .join(teams, "broker_id")
-        .where(F.col("manager_id").isNotNull())
-        .groupBy("manager_id", *group)
-        .agg(best.alias("_best"))
-        .select("manager_id", *group, (-F.col("_best.neg_id")).alias("most_selling_broker"))
-    )
+    total = F.col("overall_customers_investment")
+    best = F.max(F.when(total.isNotNull(), F.struct(total, (-F.col("broker_id")).alias("neg_id"))))
+    return (-best["neg_id"]).alias("most_selling_broker")
 
 
 def top_broker_per_team(stats: DataFrame, brokers: DataFrame) -> DataFrame:
-    return _top_per_group(stats, brokers, [])
+    teams = brokers.where(F.col("manager_id").isNotNull()).select("broker_id", "manager_id")
+    top = stats.join(teams, "broker_id").groupBy("manager_id").agg(_best_broker())
+    return top.where(F.col("most_selling_broker").isNotNull())
 
 
 def team_sizes(brokers: DataFrame) -> DataFrame:
@@ -87,42 +68,27 @@ def team_sizes(brokers: DataFrame) -> DataFrame:
     )
 
 
-def _team_aggs() -> list[Column]:
-    purchase = F.col("transactiontype") == 1
-    return [
-        F.count(F.lit(1)).alias("num_monthly_calls"),
-        F.count_if(purchase).alias("num_monthly_sales"),
-        F.sum(_purchase_value()).alias("overall_customers_investment"),
-    ]
-
-
-def teams_stats(calls: DataFrame, brokers: DataFrame, top: DataFrame, group: list[str]) -> DataFrame:
-    """Team figures per manager_id (NULL manager is its own group) and ``group`` columns."""
-    per_team = calls.groupBy("manager_id", *group).agg(*_team_aggs())
-    return (
-        per_team.join(team_sizes(brokers), "manager_id", "left")
-        .join(top, ["manager_id", *group], "left")
-        .select(
-            "manager_id",
-            *group,
-            F.coalesce(F.col("team_size"), F.lit(0)).cast("long").alias("team_size"),
-            "num_monthly_calls",
-            "num_monthly_sales",
-            "overall_customers_investment",
-            "most_selling_broker",
+def teams_stats(stats: DataFrame, brokers: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
+    """Team figures from broker figures, per manager_id (NULL manager is its own group) and ``group`` columns."""
+    per_team = (
+        stats.join(brokers.select("broker_id", "manager_id"), "broker_id", "left")
+        .groupBy("manager_id", *group)
+        .agg(
+            F.sum("num_monthly_calls").alias("num_monthly_calls"),
+            F.sum("num_monthly_sales").alias("num_monthly_sales"),
+            F.sum("overall_customers_investment").alias("overall_customers_investment"),
+            _best_broker(),
         )
     )
-
-
-def teams_stats_last_month(last_month: DataFrame, brokers: DataFrame) -> DataFrame:
-    top = top_broker_per_team(brokers_stats(last_month), brokers)
-    return teams_stats(last_month, brokers, top, [])
-
-
-def teams_monthly_stats(calls: DataFrame, brokers: DataFrame) -> DataFrame:
-    calls_m = calls.withColumn("month", F.month("date")).withColumn("year", F.year("date"))
-    top = _top_per_group(brokers_monthly_stats(calls), brokers, ["month", "year"])
-    return teams_stats(calls_m, brokers, top, ["month", "year"])
+    return per_team.join(team_sizes(brokers), "manager_id", "left").select(
+        "manager_id",
+        *group,
+        F.coalesce(F.col("team_size"), F.lit(0)).cast("long").alias("team_size"),
+        "num_monthly_calls",
+        "num_monthly_sales",
+        "overall_customers_investment",
+        F.when(F.col("manager_id").isNotNull(), F.col("most_selling_broker")).alias("most_selling_broker"),
+    )
 
 
 def inactive_brokers(brokers: DataFrame, last_month: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ table read back, which also cuts the plan's lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 import os
@@ -28,8 +29,8 @@ from ledgerfold.operators import (
     performance,
     quality,
 )
-from ledgerfold.plans.warehouse import Warehouse, to_output
-from ledgerfold.sources.feeds import Feeds
+from ledgerfold.plans.warehouse import Warehouse, to_output, warehouse_sql
+from ledgerfold.sources.feeds import FEED_NAMES, Feeds, parse_csv_lines
 from ledgerfold.sources.storage import (
     fresh_folder,
     storage_root,
@@ -64,6 +65,25 @@ def _report(spark: SparkSession, feeds_dir: str, name: str, df: DataFrame, what:
     return write_report(df, table_path(warehouse_root(spark, feeds_dir), name), what)
 
 
+# ====================================================================== feeds from CSV
+
+
+def load_feeds_from_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Loads the lines of branches' CSV files and stores each feed as a table of its own.
+
+    All lines are parsed and stored together first, so a malformed one fails the load before any
+    feed's table is touched. The tables lie in ``csv_feeds`` of the warehouse folder, where
+    ``Feeds.from_parquet`` can read them. Returns the parsed lines.
+    """
+    lines = spark.read.parquet(table_path(feeds_dir, "csv_exports.parquet"))
+    root = warehouse_root(spark, feeds_dir)
+    parsed = write_table(parse_csv_lines(lines), fresh_folder(root, "csv_lines"))
+    for name in FEED_NAMES:
+        rows = parsed.where(F.col("feed") == name).select(f"{name}.*")
+        write_table(rows, table_path(root, f"csv_feeds/{name}.parquet"))
+    return parsed
+
+
 # ====================================================================== cleansing
 
 
@@ -327,12 +347,12 @@ def with_company_commission(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def brokers_work_days(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return payroll.brokers_work_days(warehouse(spark, feeds_dir).calls_by_team)
+    return payroll.brokers_work_days(warehouse(spark, feeds_dir).fact_rows)
 
 
 def brokers_monthly_commission(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = warehouse(spark, feeds_dir)
-    return to_output(payroll.brokers_monthly_commission(wh.calls_by_team, wh.rates))
+    return to_output(payroll.brokers_monthly_commission(wh.typed_calls, wh.rates))
 
 
 def brokers_monthly_salary(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -355,6 +375,12 @@ def format_report_columns(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return marts.format_net_income(warehouse(spark, feeds_dir).net_income)
 
 
+def broker_commission_by_stock_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each broker's monthly commission by stock type: how much of the pay comes from the higher rate."""
+    wh = warehouse(spark, feeds_dir)
+    return to_output(payroll.commission_by_stock_type(wh.typed_calls, wh.rates))
+
+
 def broker_payslip(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = warehouse(spark, feeds_dir)
     names = wh.dim_broker.select("broker_id", F.col("name").alias("broker_name"))
@@ -376,7 +402,7 @@ def daily_company_commission(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def last_month_calls(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return performance.latest_month_calls(warehouse(spark, feeds_dir).calls_full_info_with_ids)
+    return warehouse(spark, feeds_dir).last_month_calls
 
 
 def brokers_stats_last_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -393,17 +419,18 @@ def teams_stats_last_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def brokers_monthly_stats(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return to_output(performance.brokers_monthly_stats(warehouse(spark, feeds_dir).calls_by_team))
+    return to_output(performance.brokers_monthly_stats(warehouse(spark, feeds_dir).fact_rows))
 
 
 def teams_monthly_stats(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = warehouse(spark, feeds_dir)
-    return to_output(performance.teams_monthly_stats(wh.calls_by_team, wh.dim_broker))
+    stats = performance.brokers_monthly_stats(wh.fact_rows)
+    return to_output(performance.teams_stats(stats, wh.dim_broker, ("month", "year")))
 
 
 def inactive_brokers_last_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = warehouse(spark, feeds_dir)
-    return performance.inactive_brokers(wh.dim_broker, wh.last_month_calls)
+    return performance.inactive_brokers(wh.dim_broker, wh.last_month_facts)
 
 
 def team_report(spark: SparkSession, feeds_dir: str, manager_id: int = DEFAULT_MANAGER) -> DataFrame:
@@ -423,7 +450,7 @@ def mart_bookkeeping(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def mart_cfo(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = warehouse(spark, feeds_dir)
-    return _store(spark, feeds_dir, "mart_cfo", marts.mart_cfo(wh.company_commissions, wh.company_expense))
+    return _store(spark, feeds_dir, "mart_cfo", marts.mart_cfo(wh.company_finance))
 
 
 def mart_manager(spark: SparkSession, feeds_dir: str, manager_id: int = DEFAULT_MANAGER) -> DataFrame:
@@ -438,6 +465,30 @@ def mart_ceo(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _store(spark, feeds_dir, "mart_ceo", mart)
 
 
+# ====================================================================== ad-hoc SQL
+
+CALLS_PER_COUNTRY = """
+    SELECT country_name, description, count(*) AS n_calls, count(DISTINCT f.investor_id) AS n_investors,
+           CAST(sum(CAST(transaction_value_dollars AS DECIMAL(28, 12))) AS DOUBLE) AS total_dollars
+    FROM fact_call f
+    JOIN transaction_types t ON t.transactiontype_id = f.transactiontype
+    LEFT JOIN dim_investor i ON i.investor_id = f.investor_id
+    LEFT JOIN countries c ON c.country_id = i.country_id
+    WHERE f.date BETWEEN :from_date AND :to_date
+    GROUP BY country_name, description
+"""
+
+
+def calls_per_country(
+    spark: SparkSession,
+    feeds_dir: str,
+    from_date: dt.date = dt.date(2024, 1, 1),
+    to_date: dt.date = dt.date(2024, 3, 31),
+) -> DataFrame:
+    """Calls per investor country and outcome in a period, by SQL over the warehouse's views."""
+    return warehouse_sql(warehouse(spark, feeds_dir), CALLS_PER_COUNTRY, {"from_date": from_date, "to_date": to_date})
+
+
 # ====================================================================== data quality
 
 

@@ -123,13 +123,18 @@ class Warehouse:
     @cached_property
     def fact_rows(self) -> DataFrame:
         """Fact rows without call_id (what every report needs)."""
-        valid = calls.valid_lines(self.parsed_calls)
-        return calls.fact_rows(valid, self.feeds.brokers, self.feeds.stocks, self.dim_stock_spots)
+        return self._facts(calls.valid_lines(self.parsed_calls))
+
+    @cached_property
+    def _numbered_lines(self) -> DataFrame:
+        return calls.with_call_ids(calls.valid_lines(self.parsed_calls))
+
+    def _facts(self, lines: DataFrame) -> DataFrame:
+        return calls.fact_rows(lines, self.feeds.brokers, self.feeds.stocks, self.dim_stock_spots)
 
     @cached_property
     def fact_call(self) -> DataFrame:
-        numbered = calls.with_call_ids(calls.valid_lines(self.parsed_calls))
-        return calls.fact_rows(numbered, self.feeds.brokers, self.feeds.stocks, self.dim_stock_spots)
+        return self._facts(self._numbered_lines)
 
     def _full_info(self, facts: DataFrame) -> DataFrame:
         return enrich.calls_full_info(facts, self.dim_broker, self.investor_currency, self.dim_stock)
@@ -140,14 +145,9 @@ class Warehouse:
         return self._full_info(self.fact_rows)
 
     @cached_property
-    def calls_by_team(self) -> DataFrame:
-        """Calls with manager and stock type but no currency: all that pay and team reports need.
-
-        Both lookups are bounded by the broker and stock lists, so the fact is
-        never shuffled to enrich it; the investor join is left to the reports
-        that use currency.
-        """
-        return enrich.calls_with_team_and_type(self.fact_rows, self.dim_broker, self.dim_stock)
+    def typed_calls(self) -> DataFrame:
+        """Calls with the stock's type: all that pay needs."""
+        return enrich.with_stock_type(self.fact_rows, self.dim_stock)
 
     @cached_property
     def calls_full_info_with_ids(self) -> DataFrame:
@@ -164,7 +164,7 @@ class Warehouse:
     # ---------------------------------------------------------- pay and finance
     @cached_property
     def pay_parts(self) -> DataFrame:
-        return payroll.brokers_pay_parts(self.calls_by_team, self.rates)
+        return payroll.brokers_pay_parts(self.typed_calls, self.rates)
 
     @property
     def salaries(self) -> DataFrame:
@@ -180,20 +180,33 @@ class Warehouse:
 
     @cached_property
     def net_income(self) -> DataFrame:
-        return payroll.company_net_income(self.company_commissions, self.company_expense)
+        return payroll.company_net_income(self.company_finance)
+
+    @cached_property
+    def company_finance(self) -> DataFrame:
+        """Monthly commission and salary expense, from one pass over the calls."""
+        return payroll.company_finance(enrich.with_company_commission(self.calls_full_info, self.rates), self.rates)
 
     # ---------------------------------------------------------- performance
+    @cached_property
+    def last_month_facts(self) -> DataFrame:
+        """Facts of the latest month, which is picked before copies are dropped and ids resolved."""
+        log = self.feeds.call_log
+        lines = calls.distinct_lines(calls.in_latest_month(calls.dated_lines(log), log))
+        return self._facts(calls.valid_lines(lines))
+
     @cached_property
     def last_month_calls(self) -> DataFrame:
-        return performance.latest_month_calls(self.calls_by_team)
+        """Enriched calls of the latest month; their call_id needs the whole log to be numbered first."""
+        return self._full_info(self._facts(calls.in_latest_month(self._numbered_lines, self.feeds.call_log)))
 
     @cached_property
     def brokers_stats_last_month(self) -> DataFrame:
-        return performance.brokers_stats(self.last_month_calls)
+        return performance.brokers_stats(self.last_month_facts)
 
     @cached_property
     def teams_stats_last_month(self) -> DataFrame:
-        return performance.teams_stats_last_month(self.last_month_calls, self.dim_broker)
+        return performance.teams_stats(self.brokers_stats_last_month, self.dim_broker)
 
     @cached_property
     def rated_transactions(self) -> DataFrame:
@@ -218,6 +231,7 @@ def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
     """
     tables = {
         "stock_types": wh.stock_types,
+        "transaction_types": dimensions.transaction_types(wh.feeds.call_log.sparkSession),
         "dim_stock": wh.dim_stock,
         "dim_stock_spots": wh.dim_stock_spots,
         "countries": wh.countries,
@@ -228,6 +242,9 @@ def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
         "dim_broker": wh.dim_broker,
         "fact_call": to_output(wh.fact_call),
         "calls_full_info": to_output(wh.calls_full_info_with_ids),
+        "transactions_full_info": to_output(enrich.transactions(wh.calls_full_info_with_ids)),
+        "brokers_work_days": payroll.brokers_work_days(wh.fact_rows),
+        "brokers_monthly_commission": to_output(payroll.brokers_monthly_commission(wh.typed_calls, wh.rates)),
         "brokers_monthly_salary": to_output(wh.salaries),
         "company_monthly_commissions": to_output(wh.company_commissions),
         "company_salary_expense": to_output(wh.company_expense),

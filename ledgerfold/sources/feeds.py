@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -83,19 +84,46 @@ def read_parquet_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Column headers in the CSV files that differ from the declared names.
+CSV_HEADERS = {"s_to_d": "s to d", "e_to_d": "e to d"}
+# An empty field, quoted or not, is NULL; a quote inside a quoted field is doubled.
+CSV_OPTIONS = {"mode": "FAILFAST", "escape": '"', "nullValue": "", "emptyValue": ""}
+
+
+def csv_header(name: str) -> list[str]:
+    return [CSV_HEADERS.get(c, c) for c in FEED_SCHEMAS[name].names]
+
+
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One feed from CSV exports: header line, empty field as NULL, explicit schema.
+    """One feed from CSV files with a header line, under its declared columns.
+
+    A wrong header or a malformed line fails the read rather than being silently dropped.
+    """
+    fields = zip(csv_header(name), FEED_SCHEMAS[name].fields)
+    in_file = StructType([StructField(header, f.dataType, True) for header, f in fields])
+    reader = spark.read.schema(in_file).options(header=True, enforceSchema=False, **CSV_OPTIONS)
+    return reader.csv(path).toDF(*FEED_SCHEMAS[name].names)
+
+
+def parse_csv_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of CSV files of several feeds: feed, and one column per feed with the line's fields.
 
-    Malformed lines fail the read rather than being silently dropped.
+    ``lines`` holds feed, line_no (1 is the header) and line. Every line is parsed where it is, so a
+    file of any size is read by many tasks. A wrong header, an unknown feed or a malformed line
+    raises an error.
     """
-    return (
-        spark.read.schema(FEED_SCHEMAS[name])
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("nullValue", "")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]")
-        .csv(path)
+    feed, line = F.col("feed"), F.col("line")
+    headers = F.create_map(*[F.lit(x) for n in FEED_NAMES for x in (n, ",".join(csv_header(n)))])
+    is_header = F.col("line_no") == 1
+    wrong = feed.isNull() | ~F.coalesce(feed.isin(*FEED_NAMES), F.lit(False)) | (
+        is_header & ~F.replace(line, F.lit('"'), F.lit("")).eqNullSafe(F.try_element_at(headers, feed))
     )
+    is_data = F.when(wrong, F.raise_error(F.concat(F.lit("Unexpected feed or header: "), line))).otherwise(~is_header)
+    parsed = [
+        F.when(feed == n, F.from_csv(line, FEED_SCHEMAS[n].toDDL(), CSV_OPTIONS)).alias(n)
+        for n in FEED_NAMES
+    ]
+    return lines.where(is_data.cast("boolean")).select("feed", *parsed)
 
 
 @dataclass

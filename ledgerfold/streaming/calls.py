@@ -103,7 +103,7 @@ def broker_daily_activity(facts: DataFrame) -> DataFrame:
     return facts.groupBy("broker_id", "date").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.sum(purchase.cast("long")).alias("n_purchases"),
-        F.coalesce(F.sum(F.when(purchase, money("transaction_value_dollars"))), F.lit(0).cast("decimal(38,6)")).alias(
+        F.coalesce(F.sum(F.when(purchase, money("transaction_value_dollars"))), F.lit(0)).alias(
             "purchase_dollars"
         ),
     )
@@ -114,7 +114,7 @@ def daily_commission(facts: DataFrame, brokers: DataFrame, currencies: DataFrame
     enriched = enrich.calls_full_info(facts, brokers, currencies, dim_stock)
     trades = enrich.with_company_commission(enrich.transactions(enriched))
     return trades.groupBy("date").agg(
-        F.coalesce(F.sum("commission"), F.lit(0).cast("decimal(38,10)")).alias("day_commission")
+        F.coalesce(F.sum("commission"), F.lit(0)).alias("day_commission")
     )
 
 
