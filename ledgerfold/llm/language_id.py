@@ -26,27 +26,48 @@ TRAINING_TEXTS = 3_000
 TRAINING_WORDS = 120
 #: Words between changes of language in the training sequences, on average.
 STRETCH = 30
-FEATURE_BUCKETS = 1 << 15
+FEATURE_BITS = 15
+FEATURE_BUCKETS = 1 << FEATURE_BITS
 REMEMBERED = 200_000
+#: Words whose features are looked up together.
+WORDS_AT_ONCE = 20_000
 #: Characters of text whose words are labelled together in a Python worker.
-CHARACTERS_AT_ONCE = 4_000_000
+CHARACTERS_AT_ONCE = 1_000_000
 
 UNKNOWN = "und"
 _LETTERS = regex.compile(r"\p{L}+")
+#: Any large odd number spreads the hashes; another keeps whole words apart from their parts.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_WORD_ITSELF = np.uint64(1 << 40)
 
 
 def words_of(text: str | None) -> list[str]:
     return _LETTERS.findall(text.lower()) if text else []
 
 
-def word_features(word: str) -> list[int]:
-    """Buckets of the word itself, its prefixes and suffixes, and its n-grams of 2 and 3."""
-    padded = f"^{word}$"
-    found = {f"w{word}"}
-    found.update(f"p{word[:n]}" for n in (1, 2, 3))
-    found.update(f"s{word[-n:]}" for n in (1, 2, 3))
-    found.update(padded[i : i + n] for n in (2, 3) for i in range(min(len(padded), 40) - n + 1))
-    return [crc32(feature.encode()) % FEATURE_BUCKETS for feature in found]
+def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words' features, one word after the other, and their number by word.
+
+    With a mark before and after it, a word has two features for each character: the pair and the
+    triple that start there. Where the word ends too soon for these, the word itself, its
+    first three letters and its last three take their places.
+    """
+    text = "".join(f"^{word}$" for word in words)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ends = np.cumsum(lengths)
+    starts, last = ends - lengths, ends - 1
+    powers = np.cumprod(np.full(max(int(lengths.max()), 4), _FACTOR))
+    following = np.concatenate((codes, codes[:2]))
+    hashes = np.empty((len(codes), 2), np.uint64)
+    hashes[:, 0] = codes + following[1:-1] * powers[0]
+    hashes[:, 1] = hashes[:, 0] + following[2:] * powers[1]
+    place = np.arange(len(codes)) - np.repeat(starts, lengths)
+    hashes[last, 0] = np.add.reduceat(codes * powers[place], starts) + _WORD_ITSELF
+    hashes[last, 1] = hashes[starts, 1] + codes[np.minimum(starts + 3, last)] * powers[2]
+    hashes[last - 1, 1] = hashes[last - 2, 1] + codes[np.maximum(last - 3, starts)] * powers[3]
+    mixed = (hashes ^ (hashes >> np.uint64(32))) * _FACTOR
+    return (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64).ravel(), 2 * lengths
 
 
 @dataclass
@@ -124,7 +145,6 @@ def fit_language_model(
     ]
     steps = np.full_like(model.weights, 1e-3)
     transition_steps = np.full_like(model.transitions, 1e-3)
-    known: dict[str, list[int]] = {}
     for _ in range(epochs if size > 1 else 0):
         mixed = [stretches[i] for i in random.permutation(len(stretches))]
         for first in range(0, len(mixed), 320):
@@ -134,9 +154,7 @@ def fit_language_model(
             labels = np.array([y for parts in sequences for part, y in parts for _ in part])
             lengths = np.array([sum(len(part) for part, _ in parts) for parts in sequences])
             lattice = Lattice.of(lengths)
-            features = [known.get(w) or known.setdefault(w, word_features(w)) for w in words]
-            counts = np.array([len(f) for f in features])
-            flat = np.concatenate(features)
+            flat, counts = word_features(words)
             scores = np.add.reduceat(model.weights[flat], np.cumsum(counts) - counts)
             found, pairs = lattice.marginals(scores[lattice.order], model.transitions)
             error = np.empty_like(found)
@@ -146,8 +164,8 @@ def fit_language_model(
             inner[np.cumsum(lengths) - lengths] = False
             after = np.flatnonzero(inner)
             np.subtract.at(pairs, (labels[after - 1], labels[after]), 1)
-            gradient = np.zeros_like(model.weights)
-            np.add.at(gradient, flat, np.repeat(error, counts, axis=0) / len(sequences))
+            shares = np.repeat(error / len(sequences), counts, axis=0)
+            gradient = np.stack([np.bincount(flat, share, FEATURE_BUCKETS) for share in shares.T], axis=1)
             steps += gradient**2
             model.weights -= 0.2 * gradient / np.sqrt(steps)
             pairs /= len(sequences)
@@ -169,12 +187,12 @@ class WordScores:
         if len(self.rows) + len(new) > REMEMBERED:
             self.rows, self.table = {}, self.table[:0]
             new = list(set(words))
-        if new:
-            features = [word_features(w) for w in new]
-            counts = np.array([len(f) for f in features])
-            scores = np.add.reduceat(self.weights[np.concatenate(features)], np.cumsum(counts) - counts)
-            self.rows.update(zip(new, range(len(self.table), len(self.table) + len(new)), strict=True))
-            self.table = np.concatenate((self.table, scores))
+        self.rows.update(zip(new, range(len(self.table), len(self.table) + len(new)), strict=True))
+        tables = [self.table]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            features, counts = word_features(new[at : at + WORDS_AT_ONCE])
+            tables.append(np.add.reduceat(self.weights[features], np.cumsum(counts) - counts))
+        self.table = np.concatenate(tables)
         row = self.rows
         return self.table[[row[w] for w in words]]
 
