@@ -32,13 +32,13 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of similar texts.
+    """Keeps one document of each group of similar texts: those that share 0.8 of their word 5-grams.
 
     Ids may be missing or repeated, so a row is known by its place in the files of ``docs``,
     which must be a table just read.
     """
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("__row")
-    groups = similar_texts(docs.select(place, "text"), key="__row")
+    groups = similar_texts(docs.select(place, "text"), key="__row", n=5, percent=80)
     others = stored(groups.where("__row <> component").select("__row"), "copies")
     return docs.select("*", place).join(broadcast_if_small(others), "__row", "left_anti").select(*docs.columns)
 

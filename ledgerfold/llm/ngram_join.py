@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.common import broadcast_if_small, stored, text_function
 from ledgerfold.llm.components import connected_components
 
+#: Words of an n-gram, and least similarity of linked texts in hundredths, unless told otherwise.
 N = 4
-#: Least similarity of linked texts, in hundredths.
 PERCENT = 85
 #: Share of the texts, and their least number, from which the frequent n-grams are learned.
 #: The order of n-grams affects speed, not results.
@@ -48,7 +48,7 @@ class Shingler:
     A text of fewer than ``n`` words has one, the whole sequence.
     """
 
-    def __init__(self, n: int = N):
+    def __init__(self, n: int):
         self.n = n
         self.known: dict[bytes, int] = {}
 
@@ -86,12 +86,12 @@ def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(odd).view(np.int64)
 
 
-def _frequent(texts: DataFrame, total: int) -> np.ndarray:
+def _frequent(texts: DataFrame, total: int, n: int) -> np.ndarray:
     """The n-grams that occur in most texts of a sample, ``FREQUENT_NGRAMS`` at most."""
     share = int(1_000_000 * min(1.0, max(ORDER_SHARE, ORDER_MIN_SAMPLE / max(1, total))))
 
     def make():
-        shingler = Shingler()
+        shingler = Shingler(n)
 
         def one(text: bytes | None):
             shingles = shingler.shingles(text)
@@ -110,12 +110,12 @@ def _frequent(texts: DataFrame, total: int) -> np.ndarray:
     return np.sort(common.to_numpy(np.int64).astype(np.uint64))
 
 
-def _signed(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _signed(texts: DataFrame, frequent: np.ndarray, n: int, percent: int) -> DataFrame:
     """Set id, size and anchors of every text."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def make():
-        shingler, common = Shingler(), shared.value
+        shingler, common = Shingler(n), shared.value
 
         def one(text: bytes | None):
             shingles = shingler.shingles(text)
@@ -126,7 +126,7 @@ def _signed(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             if len(common):
                 often = common[np.searchsorted(common, shingles).clip(max=len(common) - 1)] == shingles
             ordered = np.concatenate((shingles[~often], shingles[often]))
-            needed = -(-PERCENT * size // 100)
+            needed = -(-percent * size // 100)
             return set_id(shingles), size, ordered[: size - needed + 1].view(np.int64)
 
         return one
@@ -135,7 +135,7 @@ def _signed(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     return texts.select("key", "text_id", signature("text").alias("s")).select("key", "text_id", "s.*")
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two texts that share an anchor can be similar enough, by size and place.
 
     If the anchor is the first n-gram that they share, they share no more than what follows it
@@ -143,20 +143,20 @@ def _may_link(a: str, b: str) -> Column:
     """
     size_a, size_b, at_a, at_b = (F.col(f"{t}.{c}") for c in ("size", "at") for t in (a, b))
     left = F.least(size_a - at_a, size_b - at_b)
-    return (left * (100 + PERCENT) >= PERCENT * (size_a + size_b)) & (
-        F.least(size_a, size_b) * 100 >= PERCENT * F.greatest(size_a, size_b)
+    return (left * (100 + percent) >= percent * (size_a + size_b)) & (
+        F.least(size_a, size_b) * 100 >= percent * F.greatest(size_a, size_b)
     )
 
 
-def _sketches_allow(one: Column, other: Column, sizes: Column) -> Column:
+def _sketches_allow(one: Column, other: Column, sizes: Column, percent: int) -> Column:
     """Whether sets of ``sizes`` n-grams together can link, by the bits in which they differ."""
     turned = F.aggregate(
         F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits
     )
-    return (sizes - turned) * (100 + PERCENT) >= 2 * PERCENT * sizes
+    return (sizes - turned) * (100 + percent) >= 2 * percent * sizes
 
 
-def _cells(signatures: DataFrame) -> DataFrame:
+def _cells(signatures: DataFrame, percent: int) -> DataFrame:
     """(anchor, set, size, at) of the sets that may link to another one at that anchor."""
     sets = signatures.where("set is not null").dropDuplicates(["set"])
     placed = sets.select("set", F.col("size").cast("int").alias("size"), F.posexplode("anchors").alias("at", "anchor"))
@@ -167,11 +167,11 @@ def _cells(signatures: DataFrame) -> DataFrame:
         .drop("before", "after")
     )
     met = stored(met, "cells")
-    partner = (F.col("a.anchor") == F.col("b.anchor")) & (F.col("a.set") != F.col("b.set")) & _may_link("a", "b")
+    partner = (F.col("a.anchor") == F.col("b.anchor")) & (F.col("a.set") != F.col("b.set")) & _may_link("a", "b", percent)
     return stored(met.alias("a").join(met.alias("b"), partner, "left_semi"), "cells")
 
 
-def _shingles_of(texts: DataFrame, signatures: DataFrame, cells: DataFrame) -> DataFrame:
+def _shingles_of(texts: DataFrame, signatures: DataFrame, cells: DataFrame, n: int) -> DataFrame:
     """(set, shingles) of the sets in ``cells``, made again from one text of each."""
     one_row = F.min(F.struct("text_id", "key")).alias("row")
     wanted = signatures.join(cells.select("set").distinct(), "set", "left_semi").groupBy("set").agg(one_row)
@@ -179,7 +179,7 @@ def _shingles_of(texts: DataFrame, signatures: DataFrame, cells: DataFrame) -> D
     same = (F.col("t.text_id") == F.col("w.text_id")) & F.col("t.key").eqNullSafe(F.col("w.key"))
 
     def make():
-        shingler = Shingler()
+        shingler = Shingler(n)
 
         def one(text: bytes | None):
             shingles = shingler.shingles(text)
@@ -206,26 +206,29 @@ def _side_by_side(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) that link.
 
     The small sketches rule out most others; the n-grams themselves decide the rest.
     """
     near = stored(pairs, "pairs")
-    allowed = F.coalesce(_sketches_allow(F.col("left"), F.col("right"), F.col("sizes")), F.lit(True))
+    allowed = F.coalesce(_sketches_allow(F.col("left"), F.col("right"), F.col("sizes"), percent), F.lit(True))
     for sketch in ("sketch", "wide"):
         near = stored(_side_by_side(near, sets, sketch).where(allowed).select("a", "b"), "near")
     common = F.size(F.array_intersect("left", "right"))
     linked = _side_by_side(near, sets, "shingles").where(
-        common * (100 + PERCENT) >= PERCENT * F.col("sizes")
+        common * (100 + percent) >= percent * F.col("sizes")
     )
     return stored(linked.select("a", "b"), "linked")
 
 
-def similar_texts(documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_texts(
+    documents: DataFrame, *, key: str = "doc_id", text: str = "text", n: int = N, percent: int = PERCENT
+) -> DataFrame:
     """(``key``, n_shingles, component) for every row of ``documents``.
 
-    Texts link when their sets of word 4-grams have a Jaccard similarity of 0.85 or more.
+    Texts link when their sets of ``n``-grams of words have a Jaccard similarity of ``percent``
+    hundredths or more.
     ``component`` is the smallest key that links lead to, its own included. NULL and empty
     texts and those of white space have no n-grams and link with nothing. Rows with equal
     texts link, whatever their keys; rows without a key take part, and if no key is known in
@@ -235,9 +238,9 @@ def similar_texts(documents: DataFrame, *, key: str = "doc_id", text: str = "tex
     texts = documents.select(
         F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), F.col(text).cast("binary").alias("text")
     )
-    signatures = stored(_signed(texts, _frequent(texts, texts.count())), "signatures")
-    cells = _cells(signatures)
-    shingles = _shingles_of(texts, signatures, cells)
+    signatures = stored(_signed(texts, _frequent(texts, texts.count(), n), n, percent), "signatures")
+    cells = _cells(signatures, percent)
+    shingles = _shingles_of(texts, signatures, cells, n)
     links = None
     groups = cells.select(F.col("set").alias("node"), F.col("set").alias("component")).limit(0)
     for turn in range(PIVOT_ROUNDS + 1):
@@ -260,17 +263,17 @@ def similar_texts(documents: DataFrame, *, key: str = "doc_id", text: str = "tex
             # All that is still open. The sketches keep unlike texts of one anchor from pairing up.
             grouped = pivots = grouped.join(shingles.select("set", "sketch"), "set")
             allowed = (F.col("a.set") < F.col("b.set")) & _sketches_allow(
-                F.col("a.sketch"), F.col("b.sketch"), F.col("a.size") + F.col("b.size")
+                F.col("a.sketch"), F.col("b.sketch"), F.col("a.size") + F.col("b.size"), percent
             )
         met = grouped.alias("a").join(
             pivots.alias("b"),
             (F.col("a.anchor") == F.col("b.anchor"))
             & (F.col("a.component") != F.col("b.component"))
-            & _may_link("a", "b")
+            & _may_link("a", "b", percent)
             & allowed,
         )
         pairs = met.select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")).distinct()
-        found = _links(pairs, shingles)
+        found = _links(pairs, shingles, percent)
         links = found if links is None else links.union(found)
         groups = connected_components(links)
     named = signatures.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(

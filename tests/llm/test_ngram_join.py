@@ -4,15 +4,15 @@ import re
 from ledgerfold.llm.ngram_join import similar_texts
 
 
-def components(texts):
+def components(texts, n=4, percent=85):
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set())
     group = list(range(len(texts)))
     for i, one in enumerate(sets):
         for j in range(i):
-            if one and 100 * len(one & sets[j]) >= 85 * len(one | sets[j]) and group[i] != group[j]:
+            if one and 100 * len(one & sets[j]) >= percent * len(one | sets[j]) and group[i] != group[j]:
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     return [(len(s), g) for s, g in zip(sets, group, strict=True)]
@@ -37,6 +37,18 @@ def test_groups_match_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == components(texts)
 
 
+def test_other_lengths_and_limits_match_brute_force(spark):
+    rng = random.Random(5)
+    texts = []
+    for family in range(8):
+        words = [f"f{family}w{i}" for i in range(100)]
+        texts += [" ".join(words[: rng.randint(70, 100)]) for _ in range(6)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for n, percent in ((5, 80), (2, 95)):
+        found = {r.doc_id: (r.n_shingles, r.component) for r in similar_texts(documents, n=n, percent=percent).collect()}
+        assert [found[i] for i in range(len(texts))] == components(texts, n, percent)
+
+
 def test_missing_and_repeated_keys(spark):
     rows = [(None, "a b c d e"), (7, "a b c d e"), (7, "a b c d e"), (7, "other words stand here"), (None, None)]
     got = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
