@@ -20,8 +20,15 @@ from ledgerfold.llm.toxicity import learn_severity, with_toxicity
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: those without letters."""
-    labelled = with_language(docs, learn_languages(docs), into="__language")
+    """Drops documents without letters: NULL and empty texts, and those of digits or signs only.
+
+    All others get a language and stay, however low its score. They stay too if no document
+    is labelled, so that there is no language to learn.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = with_language(docs, model, into="__language")
     return labelled.where(F.col("__language.name") != UNKNOWN).select(*docs.columns)
 
 

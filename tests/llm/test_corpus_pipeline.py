@@ -1,4 +1,4 @@
-from corpus_pipeline import one_of_each_group
+from corpus_pipeline import known_language, one_of_each_group
 
 from ledgerfold.llm.common import stored
 
@@ -9,3 +9,12 @@ def test_a_copy_with_a_fifth_added_counts_as_near(spark):
     documents = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "documents")
     kept = {row.doc_id for row in one_of_each_group(spark, documents, "").collect()}
     assert len(kept) == 2 and 2 in kept
+
+
+def test_only_texts_without_letters_have_no_language(spark):
+    texts = ["some words", "один", "12 + 3", "", None]
+    for label in (None, "en"):
+        rows = [(text, label) for text in texts]
+        documents = spark.createDataFrame(rows, "text string, lang string")
+        kept = known_language(spark, documents, "").collect()
+        assert sorted(kept) == [("some words", label), ("один", label)]
