@@ -9,12 +9,17 @@ are measured themselves, so that no link is missed. Small sketches, whose distan
 larger than that of the sets, spare most measurements.
 
 Equal sets count as one from the start, and texts that are already connected are not
-compared again. So a large group of copies costs a few links for each, not one for each pair.
+compared again to find the groups. So a large group of copies costs a few links for each, not
+one for each pair. If every text's links are asked for, all sets of a group are then compared,
+block by block, and only their numbers of links leave a block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +41,11 @@ SKETCH_BITS = 1_024
 WIDE_SKETCH_BITS = 16_384
 WIDE_FROM = 500
 PIVOT_ROUNDS = 2
+#: N-grams of a block of sets whose links are counted together, and the least that a set counts for.
+BLOCK_NGRAMS = 500_000
+SET_NGRAMS = 1_000
+#: N-grams that are compared at once in a block.
+COLUMNS = 4_096
 #: Words whose hashes a Python worker remembers.
 REMEMBERED = 100_000
 
@@ -222,8 +232,64 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(linked.select("a", "b"), "linked")
 
 
+def _link_counter(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Counts the texts that link to each set, of two different blocks or, its own included, of one."""
+
+    def count(sets: pd.DataFrame) -> pd.DataFrame:
+        size, part = sets["size"].to_numpy(), sets["part"].to_numpy()
+        _, column, times = np.unique(np.concatenate(sets["shingles"].to_list()), return_inverse=True, return_counts=True)
+        # N-grams of one set only are in no intersection.
+        shared = times > 1
+        row, column = np.repeat(np.arange(len(sets)), size)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(sets), len(sets)))
+        for first in range(0, int(shared.sum()), COLUMNS):
+            begin, end = np.searchsorted(column, (first, first + COLUMNS))
+            has = np.zeros((len(sets), COLUMNS), np.float32)
+            has[row[begin:end], column[begin:end] - first] = 1
+            common += has @ has.T
+        linked = common * (100 + percent) >= percent * (size[:, None] + size)
+        np.fill_diagonal(linked, True)
+        if part.min() < part.max():
+            linked &= part[:, None] != part
+        return pd.DataFrame({"set": sets["set"], "linked": linked @ sets["copies"].to_numpy()})
+
+    return count
+
+
+def _link_counts(signatures: DataFrame, groups: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """(set, component, n_links) of the sets whose texts link to others, copies included.
+
+    Links never leave a component, so its sets are dealt to blocks and every two blocks meet.
+    """
+    copies = signatures.where("set is not null").groupBy("set").agg(
+        F.count("*").alias("copies"), F.max("size").alias("size")
+    )
+    known = stored(copies.join(groups, "set", "left").where("copies > 1 or component is not null"), "copies")
+    members = known.where("component is not null")
+    weight = F.sum(F.greatest("size", F.lit(SET_NGRAMS)))
+    blocks = members.groupBy("component").agg(F.ceil(weight / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    placed = members.join(broadcast_if_small(blocks), "component").select(
+        "set", "component", "copies", "blocks", F.pmod(F.xxhash64("set"), "blocks").cast("int").alias("part")
+    )
+    met = (
+        shingles.select("set", "size", "shingles")
+        .join(broadcast_if_small(placed), "set")
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .select("component", "low", "high", "set", "part", "copies", "size", "shingles")
+    )
+    counted = met.groupBy("component", "low", "high").applyInPandas(_link_counter(percent), "set long, linked long")
+    linked = stored(counted, "link-counts").groupBy("set").agg(F.sum("linked").alias("linked"))
+    # A text does not link to itself.
+    n_links = (F.coalesce("linked", "copies") - 1).alias("n_links")
+    return stored(known.join(linked, "set", "left").select("set", "component", n_links), "link-counts")
+
+
 def similar_texts(
-    documents: DataFrame, *, key: str = "doc_id", text: str = "text", n: int = N, percent: int = PERCENT
+    documents: DataFrame, *, key: str = "doc_id", text: str = "text", n: int = N, percent: int = PERCENT,
+    count_links: bool = False,
 ) -> DataFrame:
     """(``key``, n_shingles, component) for every row of ``documents``.
 
@@ -232,7 +298,8 @@ def similar_texts(
     ``component`` is the smallest key that links lead to, its own included. NULL and empty
     texts and those of white space have no n-grams and link with nothing. Rows with equal
     texts link, whatever their keys; rows without a key take part, and if no key is known in
-    their component it is NULL.
+    their component it is NULL. With ``count_links``, n_links tells how many other rows each row
+    links with.
     """
     # The text's hash names it, since keys may be NULL or repeated.
     texts = documents.select(
@@ -276,7 +343,10 @@ def similar_texts(
         found = _links(pairs, shingles, percent)
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-    named = signatures.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
+    groups = groups.withColumnRenamed("node", "set")
+    if count_links:
+        groups = _link_counts(signatures, groups, shingles, percent)
+    named = signatures.join(groups, "set", "left").withColumn(
         "component", F.coalesce("component", "set")
     )
     smallest = named.where("component is not null").groupBy("component").agg(F.min("key").alias("smallest"))
@@ -284,4 +354,5 @@ def similar_texts(
         F.col("key").alias(key),
         F.col("size").alias("n_shingles"),
         F.when(F.col("component").isNull(), F.col("key")).otherwise(F.col("smallest")).alias("component"),
+        *[F.coalesce("n_links", F.lit(0)).alias("n_links")] * count_links,
     )

@@ -120,9 +120,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of similar texts that every document belongs to, named by its smallest id."""
+    """Every document's group of similar texts, named by its smallest id, and number of links."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    return similar_texts(documents).withColumnRenamed("component", "component_id")
+    return similar_texts(documents, count_links=True).withColumnRenamed("component", "component_id")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

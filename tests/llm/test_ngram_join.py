@@ -1,14 +1,20 @@
 import random
 import re
 
+from ledgerfold.llm import ngram_join
 from ledgerfold.llm.ngram_join import similar_texts
 
 
-def components(texts, n=4, percent=85):
+def ngrams(texts, n=4):
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set())
+    return sets
+
+
+def components(texts, n=4, percent=85):
+    sets = ngrams(texts, n)
     group = list(range(len(texts)))
     for i, one in enumerate(sets):
         for j in range(i):
@@ -49,6 +55,23 @@ def test_other_lengths_and_limits_match_brute_force(spark):
         assert [found[i] for i in range(len(texts))] == components(texts, n, percent)
 
 
+def test_links_inside_groups_match_brute_force(spark, monkeypatch):
+    """Also when a group needs several blocks."""
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 8_000)
+    rng = random.Random(7)
+    texts = [None, "", "alone here", "twice here", "twice here"]
+    for _ in range(40):
+        words = [f"w{i}" for i in range(120)]
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(120)] = f"x{rng.randrange(10**9)}"
+        texts += [" ".join(words)] * rng.randint(1, 2)
+    sets = ngrams(texts)
+    expected = [sum(100 * len(a & b) >= 85 * len(a | b) for b in sets if b) - 1 if a else 0 for a in sets]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_links for r in similar_texts(documents, count_links=True).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_missing_and_repeated_keys(spark):
     rows = [(None, "a b c d e"), (7, "a b c d e"), (7, "a b c d e"), (7, "other words stand here"), (None, None)]
     got = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
