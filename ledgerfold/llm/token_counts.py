@@ -1,8 +1,8 @@
 """Counting the tokens of texts without making their ids.
 
 A byte-pair tokenizer cuts a text into pre-tokens (words, digits, punctuation) and each of
-these into pieces on its own. So the pieces are counted once for each distinct pre-token
-and joined to the pre-token frequencies of every document.
+these into pieces on its own. So each Python worker counts the pieces of a pre-token once,
+remembers them, and adds them up by the pre-token frequencies of every document.
 """
 
 from __future__ import annotations
