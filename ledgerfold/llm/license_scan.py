@@ -72,6 +72,94 @@ LICENSES = [
     ("cc-by", "creative commons", r"creative commons attribution"),
 ]
 
+#: Short names that need no "license" after them, and names whose version comes later: as above.
+SHORT_NAMES = [
+    ("agpl-3", "agpl", r"(?:gnu )?agpl(?: version)? ?v?3(?: 0)?"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("lgpl-3", "lgpl", r"(?:gnu )?lgpl(?: version)? ?v?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl(?: version)? ?v?2 1"),
+    ("lgpl-2", "lgpl", r"(?:gnu )?lgpl(?: version)? ?v?2(?: 0)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("gpl-3", "gpl", r"(?:gnu )?gpl version ?3(?: 0)?"),
+    ("gpl-2", "gpl", r"(?:gnu )?gpl version ?2(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("mit", "mit", r"mit licensed"),
+    ("bsd", "bsd", r"bsd licensed"),
+    ("apache", "apache", r"apache licensed"),
+    ("apache-2", "apache", r"apache ?(?:version |v)?2 0"),
+    ("mpl-2", "mpl", r"mpl ?(?:version |v)?2(?: 0)?"),
+    ("mpl-1.1", "mpl", r"mpl ?(?:version |v)?1 1"),
+    ("epl-2", "epl", r"epl ?(?:version |v)?2 0"),
+    ("epl-1", "epl", r"epl ?(?:version |v)?1 0"),
+    *[
+        (f"{short}-{version}", "free software foundation", rf"gnu {name} public license as published by the free software foundation (?:either )?version {number}")
+        for short, name, version, number in [
+            ("agpl", "affero general", "3", "3"),
+            ("lgpl", "lesser general", "3", "3"),
+            ("lgpl", "lesser general", "2.1", "2 1"),
+            ("gpl", "general", "3", "3"),
+            ("gpl", "general", "2", "2"),
+        ]
+    ],
+]
+
+#: Identifiers after "SPDX-License-Identifier:", with the label of each.
+SPDX_IDENTIFIERS = [
+    ("agpl-3", r"agpl 3 0(?: only| or later)?"),
+    ("lgpl-3", r"lgpl 3 0(?: only| or later)?"),
+    ("lgpl-2.1", r"lgpl 2 1(?: only| or later)?"),
+    ("lgpl-2", r"lgpl 2 0(?: only| or later)?"),
+    ("gpl-3", r"gpl 3 0(?: only| or later)?"),
+    ("gpl-2", r"gpl 2 0(?: only| or later)?"),
+    ("apache-2", r"apache 2 0"),
+    ("apache-1.1", r"apache 1 1"),
+    ("mit-0", r"mit 0"),
+    ("mit", r"mit"),
+    ("bsd-2", r"bsd 2 clause"),
+    ("bsd-3", r"bsd 3 clause"),
+    ("bsd-4", r"bsd 4 clause"),
+    ("isc", r"isc"),
+    ("mpl-2", r"mpl 2 0"),
+    ("mpl-1.1", r"mpl 1 1"),
+    ("epl-2", r"epl 2 0"),
+    ("epl-1", r"epl 1 0"),
+    ("cddl-1", r"cddl 1 0"),
+    ("eupl-1.2", r"eupl 1 2"),
+    ("artistic-2", r"artistic 2 0"),
+    ("artistic", r"artistic 1 0"),
+    ("bsl-1", r"bsl 1 0"),
+    ("zlib", r"zlib"),
+    ("unlicense", r"unlicense"),
+    ("wtfpl", r"wtfpl"),
+    ("ofl-1.1", r"ofl 1 1"),
+    ("odbl", r"odbl 1 0"),
+    ("odc-by", r"odc by 1 0"),
+    ("psf-2", r"(?:psf|python) 2 0"),
+    ("postgresql", r"postgresql"),
+    ("ms-pl", r"ms pl"),
+    ("ms-rl", r"ms rl"),
+    ("cc0", r"cc0 1 0"),
+    ("cc-by-nc-nd", r"cc by nc nd [1-4] [05]"),
+    ("cc-by-nc-sa", r"cc by nc sa [1-4] [05]"),
+    ("cc-by-nc", r"cc by nc [1-4] [05]"),
+    ("cc-by-nd", r"cc by nd [1-4] [05]"),
+    ("cc-by-sa", r"cc by sa [1-4] [05]"),
+    ("cc-by", r"cc by [1-4] [05]"),
+]
+#: An expression may name several identifiers, joined by AND and OR; each is found for itself.
+_JOINED = "(?:(?:{}) (?:and|or) )?".format("|".join(name for _, name in SPDX_IDENTIFIERS))
+_SPDX_BEFORE = f"(?<=spdx license identifier {_JOINED * 3})"
+
+#: Sentences of the licences' own texts: label, keyword and words.
+BODIES = [
+    ("mit", "hereby granted free of charge", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc", "with or without fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "source and binary forms", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("unlicense", "released into the public domain", r"this is free and unencumbered software released into the public domain"),
+    ("zlib", "without any express or implied warranty", r"this software is provided as is without any express or implied warranty"),
+    ("bsl-1", "hereby granted free of charge", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+]
+
 #: How a name is used, from the clearest statement to a mere mention: form and confidence.
 STATEMENTS = [
     (r"(?:licensed|released|distributed|published|available) (?:to you )?under (?:the )?(?:terms of (?:the )?)?{name}", 1.0),
@@ -101,17 +189,24 @@ class SignatureRule:
 
 
 def signature_rules() -> list[SignatureRule]:
-    """All rules in order of priority: every way of stating every licence."""
-    return [
+    """All rules in order of priority: licence texts, identifiers, every way of stating every name."""
+    texts = [SignatureRule(label, keyword, words, 1.0) for label, keyword, words in BODIES]
+    identifiers = [
+        SignatureRule(label, "spdx license identifier", f"{_SPDX_BEFORE}(?:{name})", 1.0)
+        for label, name in SPDX_IDENTIFIERS
+    ]
+    return texts + identifiers + [
         SignatureRule(label, keyword, form.format(name=f"(?:{name})"), confidence)
         for form, confidence in STATEMENTS
-        for label, keyword, name in LICENSES
+        for label, keyword, name in LICENSES + SHORT_NAMES
     ]
 
 
 #: Raw texts that can hold a rule's keyword or a phrase; the others are not looked at further.
-_HINTS = ("licen", "gpl", "bsd", "creative", "attribution")
-_HINT_PATTERN = r"(?<![a-z0-9])cc0?(?![a-z0-9])"
+_HINTS = (
+    "licen", "gpl", "bsd", "creative", "attribution", "apache", "hereby", "redistribution", "unencumbered", "implied",
+)
+_HINT_PATTERN = r"(?<![a-z0-9])(?:cc0?(?![a-z0-9])|[em]pl)"
 
 DETECTION = "struct<first: long, back: long, priority: int, last: long, label: string, confidence: double>"
 
