@@ -36,12 +36,13 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(29))
 
 
-def in_pieces(texts: pd.Series) -> Iterator[slice]:
-    """Slices of ``texts`` of about ``BYTES_AT_ONCE`` bytes."""
+def in_pieces(texts: pd.Series, most: int | None = None) -> Iterator[slice]:
+    """Slices of ``texts`` of ``most`` bytes (``BYTES_AT_ONCE`` if not told), or of one longer text."""
+    most = most or BYTES_AT_ONCE
     begin = size = 0
     for at, text in enumerate(texts):
         length = len(text) if text else 0
-        if at > begin and size + length > BYTES_AT_ONCE:
+        if at > begin and size + length > most:
             yield slice(begin, at)
             begin, size = at, 0
         size += length

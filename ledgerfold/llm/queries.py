@@ -17,6 +17,7 @@ from ledgerfold.llm.license_scan import scan_licenses
 from ledgerfold.llm.mixing import mixture_shares
 from ledgerfold.llm.ngram_join import similar_texts
 from ledgerfold.llm.quality import judge_quality
+from ledgerfold.llm.substring_dedup import without_repeats
 from ledgerfold.llm.token_counts import with_token_count
 from ledgerfold.llm.top_k_search import highest_inner_products
 from ledgerfold.llm.toxicity import learn_severity, with_toxicity
@@ -143,3 +144,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         host=F.col("source"),
         path=F.col("lang"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages that a smaller id has too, and what is left."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return without_repeats(documents, into="d").select(
+        "doc_id", "d.n_words", "d.n_removed", F.sha2(F.col("d.kept").cast("binary"), 256).alias("kept_sha256")
+    )
