@@ -33,7 +33,10 @@ def with_six_digit_text(df: DataFrame, out: str, value: str | Column, suffix: st
     """Add column ``out``: ``value`` as six-significant-digit text plus ``suffix`` (NULL stays NULL)."""
     t = f"_{out}_fmt_"
     v, plain, ip, fp, e0, f7, rnd, mant, exp = (t + s for s in ("v", "p", "i", "f", "e0", "f7", "r", "m", "e"))
-    staged = df.withColumn(v, col(value).cast(_EXACT))
+    staged = df.withColumn(v, col(value))
+    kind = staged.schema[v].dataType
+    if not (isinstance(kind, DecimalType) and kind.scale):
+        staged = staged.withColumn(v, F.col(v).cast(_EXACT))
     staged = staged.withColumn(plain, F.abs(F.col(v)).cast("string"))
     staged = staged.withColumn(ip, F.substring_index(F.col(plain), ".", 1)).withColumn(
         fp, F.substring_index(F.col(plain), ".", -1)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import PRICE, SHARES, unsigned_amount
+from ledgerfold.functions.money import exact_product, unsigned_amount
 from ledgerfold.functions.text import is_all_digits, is_well_formed_value, name_key, parse_day_first
 from ledgerfold.operators.keys import with_line_ids
 from ledgerfold.operators.lookups import missing_key, unique_name_lookup
@@ -124,7 +124,8 @@ def with_dollar_value(lines: DataFrame, spots: DataFrame) -> DataFrame:
     """Adds ``transaction_value_dollars`` for lines carrying stock_id and a parsed date.
 
     A '$' amount is taken as it is; a share count is priced at the stock's
-    price on exactly the call's date, in exact decimals. The sign is dropped. Lines that need no
+    price on exactly the call's date, in exact arithmetic. The sign is dropped. If ``spots`` tells
+    the day that a price is from (price_date), the lines priced by it do too. Lines that need no
     price (no trade, dollar amounts, unresolved stock) are most of the log;
     a NULL join key would send them all to one reducer whenever the price
     table is too large to broadcast, so they join on a negative stock key
@@ -135,7 +136,8 @@ def with_dollar_value(lines: DataFrame, spots: DataFrame) -> DataFrame:
     needs_price = is_shares & F.col("stock_id").isNotNull()
     keyed = lines.withColumn("_want_stock", F.when(needs_price, F.col("stock_id")).otherwise(missing_key(LINE_KEY)))
     prices = spots.where(F.col("stock_id") >= 0).select(
-        F.col("stock_id").alias("_price_stock"), F.col("date").alias("_price_date"), F.col("value").cast(PRICE).alias("_price")
+        F.col("stock_id").alias("_price_stock"), F.col("date").alias("_price_date"), F.col("value").alias("_price"),
+        *[c for c in spots.columns if c == "price_date"],
     )
     joined = keyed.join(
         prices,
@@ -143,13 +145,15 @@ def with_dollar_value(lines: DataFrame, spots: DataFrame) -> DataFrame:
         "left",
     )
     value = F.when(F.col("value").endswith("$"), amount.cast("double")).when(
-        needs_price, (amount.cast(SHARES) * F.col("_price")).cast("double")
+        needs_price & F.col("_price").isNotNull(), exact_product(amount, "_price")
     )
     return joined.withColumn("transaction_value_dollars", value).drop("_want_stock", "_price_stock", "_price_date", "_price")
 
 
-def fact_rows(valid: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: DataFrame) -> DataFrame:
-    """Fact rows without call_id for valid parsed lines."""
+def fact_rows(
+    valid: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Fact rows without call_id for valid parsed lines, with the lines' columns ``keep`` besides."""
     resolved = with_dollar_value(with_stock_id(with_broker_id(valid, brokers), stocks), spots)
     ids = ["call_id"] if "call_id" in valid.columns else []
     return resolved.select(
@@ -161,6 +165,7 @@ def fact_rows(valid: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: Da
         classify().alias("transactiontype"),
         "stock_id",
         "transaction_value_dollars",
+        *keep,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import money, rate
+from ledgerfold.functions.money import RATE, money, rate
 from ledgerfold.operators.lookups import left_lookup
 from ledgerfold.rates import DEFAULT_RATES, PayRates
 
@@ -28,7 +28,7 @@ def calls_full_info(
     Every lookup has one row per key, so the row count equals the fact's.
     """
     teamed = left_lookup(facts, brokers.select("broker_id", "manager_id"), "broker_id", LINE_KEY)
-    out = with_stock_type(teamed.join(currencies, "investor_id", "left"), stocks)
+    out = with_stock_type(left_lookup(teamed, currencies, "investor_id", LINE_KEY), stocks)
     cols = [
         "call_id",
         "source_file",
@@ -90,7 +90,7 @@ def company_commission(rates: PayRates = DEFAULT_RATES) -> Column:
     surcharge = rate(0)
     for currency, extra in sorted(rates.currency_surcharge.items(), reverse=True):
         surcharge = F.when(F.col("currency") == currency, rate(extra)).otherwise(surcharge)
-    return v * type_rate + v * surcharge
+    return v * (type_rate + surcharge).cast(RATE)
 
 
 def with_company_commission(txns: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:

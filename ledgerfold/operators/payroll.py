@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerfold.functions.money import money, rate
-from ledgerfold.functions.text import calendar_month
+from ledgerfold.functions.text import calendar_month, utc_day
 from ledgerfold.rates import DEFAULT_RATES, PayRates
 
 
@@ -62,18 +62,47 @@ def brokers_pay_parts(calls: DataFrame, rates: PayRates = DEFAULT_RATES) -> Data
     return _with_salary(parts, rates).drop("_has_purchase")
 
 
-def _pay_aggs(rates: PayRates) -> list[Column]:
-    purchase = F.col("transactiontype") == 1
+def _pay_aggs(rates: PayRates, only: Column | None = None, suffix: str = "") -> list[Column]:
+    """Work days, commission and whether there is a purchase, of the calls where ``only`` holds."""
+    counts = F.lit(True) if only is None else only
+    purchase = (F.col("transactiontype") == 1) & counts
     return [
-        F.count_distinct(F.when(is_work_call(), F.col("date"))).alias("work_days"),
-        F.sum(F.when(purchase, broker_commission(rates))).alias("monthly_commission"),
-        F.bool_or(purchase).alias("_has_purchase"),
+        F.count_distinct(F.when(is_work_call() & counts, F.col("date"))).alias(f"work_days{suffix}"),
+        F.sum(F.when(purchase, broker_commission(rates))).alias(f"monthly_commission{suffix}"),
+        F.bool_or(purchase).alias(f"_has_purchase{suffix}"),
     ]
 
 
+def _base_pay(work_days: str, rates: PayRates) -> Column:
+    return (F.col(work_days).cast(DecimalType(20, 0)) * F.lit(rates.daily_base_pay)).cast(DecimalType(24, 2))
+
+
+def back_pay(calls: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:
+    """What each broker's salary was when its month was closed, and what is still owed.
+
+    A month closes when it ends: calls with ``logged_at`` in a later one were not known then. Both
+    salaries come from one pass over the calls.
+    """
+    on_time = utc_day("logged_at") < F.add_months(F.trunc("date", "month"), 1)
+    worked = calls.where(is_work_call() & F.col("broker_id").isNotNull())
+    parts = worked.groupBy("broker_id", *calendar_month()).agg(*_pay_aggs(rates), *_pay_aggs(rates, on_time, "_then"))
+    then = F.when(F.col("_has_purchase_then"), _base_pay("work_days_then", rates) + F.col("monthly_commission_then"))
+    return (
+        _with_salary(parts.where("_has_purchase"), rates)
+        .withColumn("salary_at_close", then)
+        .select(
+            "broker_id",
+            "month",
+            "year",
+            "salary",
+            "salary_at_close",
+            (F.col("salary") - F.coalesce("salary_at_close", F.lit(0))).alias("back_pay"),
+        )
+    )
+
+
 def _with_salary(parts: DataFrame, rates: PayRates) -> DataFrame:
-    base = (F.col("work_days").cast(DecimalType(20, 0)) * F.lit(rates.daily_base_pay)).cast(DecimalType(24, 2))
-    return parts.withColumn("base_pay", base).withColumn("salary", F.col("base_pay") + F.col("monthly_commission"))
+    return parts.withColumn("base_pay", _base_pay("work_days", rates)).withColumn("salary", F.col("base_pay") + F.col("monthly_commission"))
 
 
 def brokers_monthly_salary(calls: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:

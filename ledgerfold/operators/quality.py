@@ -60,3 +60,29 @@ def fx_rate_gaps(rates: DataFrame, facts: DataFrame) -> DataFrame:
     """Call dates that have no exchange-rate row, with the number of calls on them."""
     per_day = facts.groupBy("date").agg(F.count(F.lit(1)).alias("n_calls"))
     return per_day.join(rates.select(F.col("er_date").alias("date")), "date", "left_anti")
+
+
+def audit_call_load(call_log: DataFrame, lines: DataFrame) -> DataFrame:
+    """What became of every line of each call-log file.
+
+    ``lines`` are the distinct lines resolved as facts, failing ones included, with their ``reason``.
+    Missing line numbers are counted from the highest one; line 1 is the header.
+    """
+    received = call_log.groupBy("source_file").agg(F.count("*").alias("n_received"))
+    loaded = F.col("reason").isNull()
+    trade = loaded & F.col("transactiontype").isin(1, 2)
+    counts = {
+        "_lines": F.count("*"),
+        "n_missing": F.greatest(F.max("line_no") - 1, F.lit(0)) - F.count_if(F.col("line_no") >= 2),
+        "n_bad_date": F.count_if(F.col("reason") == "bad_date"),
+        "n_bad_value": F.count_if(F.col("reason") == "bad_value"),
+        "n_loaded": F.count_if(loaded),
+        "n_no_broker": F.count_if(loaded & F.col("broker_id").isNull()),
+        "n_no_stock": F.count_if(trade & F.col("stock_id").isNull()),
+        "n_no_value": F.count_if(trade & F.col("transaction_value_dollars").isNull()),
+    }
+    audited = lines.groupBy("source_file").agg(*[count.alias(name) for name, count in counts.items()])
+    names = [name for name in counts if name.startswith("n_")]
+    return received.join(audited, "source_file").select(
+        "source_file", "n_received", (F.col("n_received") - F.col("_lines")).alias("n_copies"), *names
+    )

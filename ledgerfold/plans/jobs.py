@@ -23,6 +23,7 @@ from ledgerfold.operators import (
     cleansing,
     dimensions,
     enrich,
+    holdings,
     integrity,
     marts,
     payroll,
@@ -30,9 +31,11 @@ from ledgerfold.operators import (
     quality,
 )
 from ledgerfold.plans.warehouse import Warehouse, to_output, warehouse_sql
-from ledgerfold.sources.feeds import FEED_NAMES, Feeds, parse_csv_lines
+from ledgerfold.sources.feeds import FEED_NAMES, Feeds, files_without_header, parse_csv_lines
 from ledgerfold.sources.storage import (
+    fingerprint,
     fresh_folder,
+    read_table,
     storage_root,
     table_exists,
     table_path,
@@ -44,6 +47,9 @@ log = logging.getLogger("ledgerfold")
 
 DEFAULT_MANAGER = 1001
 
+#: Lines of all months that one task may write, about.
+LINES_PER_SLICE = 20_000_000
+
 
 def warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     return Warehouse(Feeds.from_parquet(spark, feeds_dir))
@@ -76,6 +82,8 @@ def load_feeds_from_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
     ``Feeds.from_parquet`` can read them. Returns the parsed lines.
     """
     lines = spark.read.parquet(table_path(feeds_dir, "csv_exports.parquet"))
+    if headless := files_without_header(lines).take(5):
+        raise ValueError(f"CSV files without a header line: {[row.file for row in headless]}")
     root = warehouse_root(spark, feeds_dir)
     parsed = write_table(parse_csv_lines(lines), fresh_folder(root, "csv_lines"))
     for name in FEED_NAMES:
@@ -156,13 +164,13 @@ def check_lookup_ambiguity(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ====================================================================== dimension loads
 
 
-def load_stock_types(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _store(spark, feeds_dir, "stock_types", warehouse(spark, feeds_dir).stock_types)
+def load_stock_types(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    return _store(spark, feeds_dir, "stock_types", (wh or warehouse(spark, feeds_dir)).stock_types)
 
 
-def load_dim_stock(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def load_dim_stock(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Stock dimension; a repeated or NULL stock_id is reported and stops the write."""
-    wh = warehouse(spark, feeds_dir)
+    wh = wh or warehouse(spark, feeds_dir)
     bad = _report(
         spark,
         feeds_dir,
@@ -175,8 +183,8 @@ def load_dim_stock(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _store(spark, feeds_dir, "dim_stock", wh.dim_stock)
 
 
-def load_dim_stock_spots(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    wh = warehouse(spark, feeds_dir)
+def load_dim_stock_spots(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    wh = wh or warehouse(spark, feeds_dir)
     _report(spark, feeds_dir, "quarantine_stock_spots", wh.spot_quarantine, "price rows quarantined")
     return _store(spark, feeds_dir, "dim_stock_spots", wh.dim_stock_spots, sort_by=["stock_id", "date"])
 
@@ -204,17 +212,17 @@ def append_stock_spots(spark: SparkSession, feeds_dir: str, store: str | None =
     return added
 
 
-def load_countries(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _store(spark, feeds_dir, "countries", warehouse(spark, feeds_dir).countries)
+def load_countries(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    return _store(spark, feeds_dir, "countries", (wh or warehouse(spark, feeds_dir)).countries)
 
 
-def load_email_providers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _store(spark, feeds_dir, "email_providers", warehouse(spark, feeds_dir).email_providers)
+def load_email_providers(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    return _store(spark, feeds_dir, "email_providers", (wh or warehouse(spark, feeds_dir)).email_providers)
 
 
-def load_dim_investor(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def load_dim_investor(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Investor dimension with the e-mail and phone rules applied; reports what it had to change."""
-    wh = warehouse(spark, feeds_dir)
+    wh = wh or warehouse(spark, feeds_dir)
     _report(spark, feeds_dir, "quarantine_past_investors", wh.investor_quarantine, "past investor nums with differing rows")
     _report(
         spark,
@@ -233,18 +241,18 @@ def load_dim_investor(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _store(spark, feeds_dir, "dim_investor", wh.dim_investor, sort_by=["investor_id"])
 
 
-def load_exchange_rates(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    wh = warehouse(spark, feeds_dir)
+def load_exchange_rates(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    wh = wh or warehouse(spark, feeds_dir)
     _report(spark, feeds_dir, "quarantine_exchange_rates", wh.rate_quarantine, "exchange-rate rows quarantined")
     return _store(spark, feeds_dir, "exchange_rates", wh.exchange_rates, sort_by=["er_date"])
 
 
-def load_dim_manager(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _store(spark, feeds_dir, "dim_manager", warehouse(spark, feeds_dir).dim_manager)
+def load_dim_manager(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    return _store(spark, feeds_dir, "dim_manager", (wh or warehouse(spark, feeds_dir)).dim_manager)
 
 
-def load_dim_broker(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    wh = warehouse(spark, feeds_dir)
+def load_dim_broker(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    wh = wh or warehouse(spark, feeds_dir)
     _report(
         spark,
         feeds_dir,
@@ -290,9 +298,15 @@ def _fact_for_storage(facts: DataFrame) -> DataFrame:
     return facts.withColumn("call_month", F.trunc("date", "month"))
 
 
-def load_fact_call(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Fact table: quarantines failing lines, reports dangling ids, stores partitioned by call month."""
-    wh = warehouse(spark, feeds_dir)
+def load_fact_call(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Fact table: quarantines failing lines, reports dangling ids, stores partitioned by call month.
+
+    The parsed lines are stored first. The quarantine, the numbering and the facts read them
+    there, so the log itself is read and freed of copies once.
+    """
+    wh = wh or warehouse(spark, feeds_dir)
+    source = _fact_source(spark, feeds_dir)
+    wh.parsed_calls = write_table(wh.parsed_calls, fresh_folder(warehouse_root(spark, feeds_dir), "parsed_calls"))
     _report(spark, feeds_dir, "fact_call_quarantine", wh.call_failures, "call-log lines quarantined")
     stored = _store(
         spark,
@@ -301,6 +315,7 @@ def load_fact_call(spark: SparkSession, feeds_dir: str) -> DataFrame:
         _fact_for_storage(wh.fact_call),
         partition_by=["call_month"],
         sort_by=["source_file", "line_no"],
+        slices=1 + wh.parsed_calls.count() // LINES_PER_SLICE,
     )
     facts = stored.drop("call_month")
     _report(
@@ -310,9 +325,24 @@ def load_fact_call(spark: SparkSession, feeds_dir: str) -> DataFrame:
         integrity.check_foreign_keys(facts, wh.dim_broker, wh.investor_rows, wh.dim_stock),
         "fact ids with no dimension row",
     )
+    _store(spark, feeds_dir, "fact_call_source", spark.createDataFrame([(source,)], "source string"))
     return facts.select("call_id", *calls.FACT_COLUMNS)
 
 
+def _fact_source(spark: SparkSession, feeds_dir: str) -> str:
+    """A digest of the feeds that the facts are made of."""
+    return fingerprint(spark, [table_path(feeds_dir, f"{n}.parquet") for n in ("call_log", "brokers", "stocks", "stock_prices")])
+
+
+def stored_facts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The stored fact table with its call_month, loaded first if the feeds have changed since."""
+    root = warehouse_root(spark, feeds_dir)
+    source = table_path(root, "fact_call_source")
+    if not table_exists(spark, source) or read_table(spark, source).first()[0] != _fact_source(spark, feeds_dir):
+        load_fact_call(spark, feeds_dir)
+    return read_table(spark, table_path(root, "fact_call"))
+
+
 # ====================================================================== enrichment
 
 
@@ -381,6 +411,13 @@ def broker_commission_by_stock_type(spark: SparkSession, feeds_dir: str) -> Data
     return to_output(payroll.commission_by_stock_type(wh.typed_calls, wh.rates))
 
 
+def payroll_back_pay(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What each broker is still owed for months that were closed before late call lines came in."""
+    wh = warehouse(spark, feeds_dir)
+    facts = wh.facts_of(calls.valid_lines(wh.parsed_calls), keep=("logged_at",))
+    return to_output(payroll.back_pay(enrich.with_stock_type(facts, wh.dim_stock), wh.rates))
+
+
 def broker_payslip(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = warehouse(spark, feeds_dir)
     names = wh.dim_broker.select("broker_id", F.col("name").alias("broker_name"))
@@ -402,7 +439,10 @@ def daily_company_commission(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def last_month_calls(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return warehouse(spark, feeds_dir).last_month_calls
+    """Enriched calls of the latest month, of which only that month's stored facts are read."""
+    facts = stored_facts(spark, feeds_dir)
+    latest = facts.agg(F.max("call_month")).first()[0]
+    return warehouse(spark, feeds_dir).with_full_info(facts.where(F.col("call_month") == F.lit(latest)))
 
 
 def brokers_stats_last_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -441,26 +481,26 @@ def team_report(spark: SparkSession, feeds_dir: str, manager_id: int = DEFAULT_M
 # ====================================================================== marts
 
 
-def mart_bookkeeping(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    wh = warehouse(spark, feeds_dir)
+def mart_bookkeeping(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    wh = wh or warehouse(spark, feeds_dir)
     mart, unknown = marts.mart_bookkeeping(wh.salaries, wh.dim_broker)
     _report(spark, feeds_dir, "report_salary_unknown_brokers", to_output(unknown), "salaries of unknown brokers")
     return _store(spark, feeds_dir, "mart_bookkeeping", mart)
 
 
-def mart_cfo(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    wh = warehouse(spark, feeds_dir)
+def mart_cfo(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    wh = wh or warehouse(spark, feeds_dir)
     return _store(spark, feeds_dir, "mart_cfo", marts.mart_cfo(wh.company_finance))
 
 
-def mart_manager(spark: SparkSession, feeds_dir: str, manager_id: int = DEFAULT_MANAGER) -> DataFrame:
-    wh = warehouse(spark, feeds_dir)
+def mart_manager(spark: SparkSession, feeds_dir: str, manager_id: int = DEFAULT_MANAGER, wh: Warehouse | None = None) -> DataFrame:
+    wh = wh or warehouse(spark, feeds_dir)
     report = marts.team_report(wh.brokers_stats_last_month, wh.dim_broker, manager_id)
     return _store(spark, feeds_dir, f"mart_manager_{manager_id}", marts.mart_manager(report))
 
 
-def mart_ceo(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    wh = warehouse(spark, feeds_dir)
+def mart_ceo(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    wh = wh or warehouse(spark, feeds_dir)
     mart = marts.mart_ceo(wh.teams_stats_last_month, wh.dim_manager, wh.dim_broker)
     return _store(spark, feeds_dir, "mart_ceo", mart)
 
@@ -469,7 +509,7 @@ def mart_ceo(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 CALLS_PER_COUNTRY = """
     SELECT country_name, description, count(*) AS n_calls, count(DISTINCT f.investor_id) AS n_investors,
-           CAST(sum(CAST(transaction_value_dollars AS DECIMAL(28, 12))) AS DOUBLE) AS total_dollars
+           CAST(sum(TRY_CAST(transaction_value_dollars AS DECIMAL(34, 12))) AS DOUBLE) AS total_dollars
     FROM fact_call f
     JOIN transaction_types t ON t.transactiontype_id = f.transactiontype
     LEFT JOIN dim_investor i ON i.investor_id = f.investor_id
@@ -514,6 +554,40 @@ def fx_rate_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.fx_rate_gaps(wh.exchange_rates, wh.fact_rows)
 
 
+def audit_call_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accounts for every line of every call-log file: received, repeated, missing, rejected or loaded."""
+    wh = warehouse(spark, feeds_dir)
+    lines = wh.facts_of(wh.parsed_calls.withColumn("reason", calls.failure_reason()), keep=("reason",))
+    return quality.audit_call_load(wh.feeds.call_log, lines)
+
+
+# ====================================================================== holdings
+
+
+def investor_holdings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each investor's shares of each stock and their worth at the latest price."""
+    wh = warehouse(spark, feeds_dir)
+    return to_output(holdings.investor_holdings(wh.fact_rows, wh.dim_stock_spots))
+
+
+def realised_gains(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The gain or loss of every sale against what the sold shares cost, first bought first sold."""
+    wh = warehouse(spark, feeds_dir)
+    facts = wh.facts_of(calls.valid_lines(wh.parsed_calls), keep=("logged_at",))
+    return to_output(holdings.realised_gains(facts, wh.dim_stock_spots))
+
+
+def trades_at_last_price(spark: SparkSession, feeds_dir: str, days: int = 7) -> DataFrame:
+    """Every trade's dollar value, share counts priced by the latest price of the last ``days`` days."""
+    wh = warehouse(spark, feeds_dir)
+    prices = holdings.carried_prices(wh.dim_stock_spots, days)
+    traded = calls.valid_lines(wh.parsed_calls).where("value is not null")
+    facts = calls.fact_rows(traded, wh.feeds.brokers, wh.feeds.stocks, prices, keep=("price_date",))
+    return facts.select(
+        *calls.LINE_KEY, "stock_id", "date", "price_date", F.col("transaction_value_dollars").alias("value_dollars")
+    )
+
+
 # ====================================================================== activity
 
 

@@ -103,7 +103,7 @@ _cte(
            WHEN regexp_full_match(trim(p.stock), '[0-9]+') THEN TRY_CAST(trim(p.stock) AS BIGINT)
            ELSE (SELECT s.num FROM stock_names s WHERE s.k = lower(trim(p.stock))) END AS stock_id,
       CAST(CASE WHEN p.value IS NULL THEN 0 WHEN p.value LIKE '-%' THEN 2 ELSE 1 END AS INTEGER) AS transactiontype,
-      TRY_CAST(rtrim(ltrim(p.value, '-'), '$') AS DECIMAL(18,6)) AS amount
+      TRY_CAST(rtrim(ltrim(p.value, '-'), '$') AS DECIMAL(30,12)) AS amount
     FROM parsed p""",
 )
 _cte(
@@ -141,9 +141,9 @@ _cte(
     ("resolved", "spots"),
     """SELECT source_file, line_no, broker_id, iid AS investor_id, call_date AS date, transactiontype, stock_id,
       CASE WHEN value IS NULL THEN NULL
-           WHEN value LIKE '%$' THEN CAST(amount AS DECIMAL(24,6))
-           ELSE CAST(amount * (SELECT CAST(p.value AS DECIMAL(18,4)) FROM spots p
-                               WHERE p.stock_id = r.stock_id AND p.date = r.call_date) AS DECIMAL(24,6)) END AS v
+           WHEN value LIKE '%$' THEN amount
+           ELSE CAST(CAST(amount AS DECIMAL(20,8)) * (SELECT CAST(p.value AS DECIMAL(18,8)) FROM spots p
+                               WHERE p.stock_id = r.stock_id AND p.date = r.call_date) AS DECIMAL(30,12)) END AS v
     FROM resolved r""",
 )
 _cte("fact_ids", ("fact",), "SELECT row_number() OVER (ORDER BY source_file, line_no) AS call_id, * FROM fact")
@@ -760,3 +760,116 @@ APPENDED_STOCK_SPOTS_SQL = _query(
     GROUP BY num, d HAVING count(*) = 1""",
     "spots",
 )
+
+# ------------------------------------------------------------------ loads and closings
+AUDIT_CALL_LOAD_SQL = _query(
+    """SELECT c.source_file, c.n_received, c.n_received - l.n AS n_copies,
+           greatest(l.last - 1, 0) - l.numbered AS n_missing, l.n_bad_date, l.n_bad_value, l.n - l.n_bad_date - l.n_bad_value AS n_loaded,
+           coalesce(f.n_no_broker, 0) AS n_no_broker, coalesce(f.n_no_stock, 0) AS n_no_stock, coalesce(f.n_no_value, 0) AS n_no_value
+    FROM (SELECT source_file, count(*) AS n_received FROM call_log GROUP BY 1) c
+    JOIN (SELECT source_file, count(*) AS n, max(line_no) AS last, count(*) FILTER (WHERE line_no >= 2) AS numbered,
+                 count(*) FILTER (WHERE call_date IS NULL) AS n_bad_date,
+                 count(*) FILTER (WHERE call_date IS NOT NULL AND NOT regexp_full_match(value, '-?[0-9]+([.][0-9]+)?[$]?')) AS n_bad_value
+          FROM parsed GROUP BY 1) l USING (source_file)
+    LEFT JOIN (SELECT source_file, count(*) FILTER (WHERE broker_id IS NULL) AS n_no_broker,
+                      count(*) FILTER (WHERE transactiontype > 0 AND stock_id IS NULL) AS n_no_stock,
+                      count(*) FILTER (WHERE transactiontype > 0 AND v IS NULL) AS n_no_value
+               FROM fact GROUP BY 1) f USING (source_file)""",
+    "parsed",
+    "fact",
+)
+
+_cte(
+    "worked_then",
+    ("cfi", "parsed"),
+    f"""SELECT broker_id, {_month('date')} AS month, {_year('date')} AS year, count(DISTINCT date) AS days,
+           count(*) FILTER (WHERE transactiontype = 1) AS purchases,
+           sum(v * CASE WHEN stock_type = 1 THEN 0.01 ELSE 0.5 END) FILTER (WHERE transactiontype = 1) AS commission
+    FROM cfi JOIN (SELECT source_file, line_no, logged_at FROM parsed) USING (source_file, line_no)
+    WHERE transactiontype IN (0, 1) AND logged_at < date_trunc('month', date) + INTERVAL 1 MONTH GROUP BY ALL""",
+)
+PAYROLL_BACK_PAY_SQL = _query(
+    """SELECT s.broker_id, s.month, s.year, CAST(s.salary AS DOUBLE) AS salary,
+           CAST(100 * t.days + t.commission AS DOUBLE) AS salary_at_close,
+           CAST(s.salary - coalesce(100 * t.days + t.commission, 0) AS DOUBLE) AS back_pay
+    FROM salaries s LEFT JOIN (SELECT * FROM worked_then WHERE purchases > 0) t
+      ON t.broker_id = s.broker_id AND t.month = s.month AND t.year = s.year""",
+    "salaries",
+    "worked_then",
+)
+
+# ------------------------------------------------------------------ holdings
+# Millionths of shares are whole numbers here: dollars by price, rounded half up.
+_cte(
+    "share_trades",
+    ("fact", "spots"),
+    """SELECT f.*, CASE WHEN p.value > 0 THEN
+             (2 * CAST(CAST(f.v AS DECIMAL(24,6)) * 1000000 AS HUGEINT) * 1000000
+              + CAST(CAST(p.value AS DECIMAL(18,6)) * 1000000 AS HUGEINT))
+             // (2 * CAST(CAST(p.value AS DECIMAL(18,6)) * 1000000 AS HUGEINT)) END AS millionths
+    FROM fact f LEFT JOIN spots p ON p.stock_id = f.stock_id AND p.date = f.date
+    WHERE transactiontype IN (1, 2) AND investor_id IS NOT NULL AND f.stock_id IS NOT NULL""",
+)
+INVESTOR_HOLDINGS_SQL = _query(
+    """SELECT investor_id, h.stock_id, bought / 1e6 AS shares_bought, sold / 1e6 AS shares_sold, (bought - sold) / 1e6 AS shares_held,
+           n_unpriced, last_price, (bought - sold) / 1e6 * last_price AS market_value
+    FROM (SELECT investor_id, stock_id, coalesce(sum(millionths) FILTER (WHERE transactiontype = 1), 0) AS bought,
+                 coalesce(sum(millionths) FILTER (WHERE transactiontype = 2), 0) AS sold,
+                 count(*) FILTER (WHERE millionths IS NULL) AS n_unpriced
+          FROM share_trades GROUP BY ALL) h
+    LEFT JOIN (SELECT stock_id, arg_max(value, date) AS last_price FROM spots WHERE value IS NOT NULL GROUP BY 1) p
+      ON p.stock_id = h.stock_id""",
+    "share_trades",
+)
+
+TRADES_AT_LAST_PRICE_SQL = _query(
+    """SELECT source_file, line_no, stock_id, date, price_date,
+           CASE WHEN value LIKE '%$' THEN CAST(amount AS DOUBLE)
+                ELSE CAST(CAST(amount AS DECIMAL(20,8)) * (SELECT CAST(s.value AS DECIMAL(18,8)) FROM spots s
+                     WHERE s.stock_id = t.stock_id AND s.date = t.price_date) AS DOUBLE) END AS value_dollars
+    FROM (SELECT source_file, line_no, stock_id, call_date AS date, value, amount,
+                 CASE WHEN value NOT LIKE '%$' THEN
+                   (SELECT max(s.date) FROM spots s WHERE s.stock_id = r.stock_id AND s.value IS NOT NULL
+                    AND s.date BETWEEN r.call_date - 7 AND r.call_date) END AS price_date
+          FROM resolved r WHERE value IS NOT NULL) t""",
+    "resolved",
+    "spots",
+)
+
+# ------------------------------------------------------------------ the whole warehouse
+_BUILT = {
+    "stock_types": STOCK_TYPES_SQL,
+    "dim_stock": DIM_STOCK_SQL,
+    "dim_stock_spots": DIM_STOCK_SPOTS_SQL,
+    "countries": COUNTRIES_SQL,
+    "email_providers": EMAIL_PROVIDERS_SQL,
+    "dim_investor": DIM_INVESTOR_SQL,
+    "exchange_rates": EXCHANGE_RATES_SQL,
+    "dim_manager": DIM_MANAGER_SQL,
+    "dim_broker": DIM_BROKER_SQL,
+    "fact_call": FACT_CALL_SQL,
+    "mart_bookkeeping": MART_BOOKKEEPING_SQL,
+    "mart_cfo": MART_CFO_SQL,
+    "mart_manager": MART_MANAGER_SQL,
+    "mart_ceo": MART_CEO_SQL,
+}
+WAREHOUSE_TABLES_SQL = "SELECT 'transaction_types' AS table_name, 3 AS n_rows" + "".join(
+    f"\nUNION ALL SELECT '{name}', (SELECT count(*) FROM ({sql}))" for name, sql in _BUILT.items()
+)
+
+_EARLIER = "(SELECT * FROM call_log WHERE date_trunc('month', logged_at) < (SELECT date_trunc('month', max(logged_at)) FROM call_log))"
+_INCOME = "SELECT month, year, CAST(company_net_income AS DOUBLE) AS income FROM net_income"
+REFRESHED_REPORTS_SQL = _query(
+    f"""SELECT c.month, c.year, CAST(c.company_commission AS DOUBLE) AS company_commission,
+           CAST(e.company_expense AS DOUBLE) AS company_expense, CAST(n.company_net_income AS DOUBLE) AS company_net_income,
+           p.income AS previous_net_income,
+           EXISTS (SELECT 1 FROM valid v WHERE month(v.call_date) = c.month AND year(v.call_date) = c.year
+                   AND date_trunc('month', v.logged_at) = (SELECT date_trunc('month', max(logged_at)) FROM call_log)) AS refreshed
+    FROM company_commissions c
+    LEFT JOIN company_expense e ON e.month = c.month AND e.year = c.year
+    LEFT JOIN net_income n ON n.month = c.month AND n.year = c.year
+    LEFT JOIN ({_query(_INCOME, "net_income").replace("FROM call_log)", f"FROM {_EARLIER})")}) p ON p.month = c.month AND p.year = c.year""",
+    "company_commissions",
+    "net_income",
+    "valid",
+)

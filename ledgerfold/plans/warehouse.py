@@ -9,6 +9,7 @@ investor number and the longest country name).
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,21 @@ class Warehouse:
         self.feeds = feeds
         self.rates = rates
 
+    def with_call_log(self, call_log: DataFrame) -> Warehouse:
+        """The same warehouse over another call log."""
+        return Warehouse(replace(self.feeds, call_log=call_log), self.rates)
+
+    def use_prices(self, stored: DataFrame) -> None:
+        """Take daily prices from their stored table from now on."""
+        self._spots = (stored, self.spot_quarantine)
+
+    def use_facts(self, stored: DataFrame) -> None:
+        """Take call facts from their stored table from now on; it is partitioned by call_month."""
+        self.fact_call = stored.drop("call_month")
+        self.fact_rows = self.fact_call.drop("call_id")
+        latest = stored.agg(F.max("call_month")).first()[0]
+        self.last_month_facts = stored.where(F.col("call_month") == F.lit(latest)).drop("call_id", "call_month")
+
     # ---------------------------------------------------------- stocks
     @cached_property
     def stock_type_keys(self) -> DataFrame:
@@ -123,26 +139,27 @@ class Warehouse:
     @cached_property
     def fact_rows(self) -> DataFrame:
         """Fact rows without call_id (what every report needs)."""
-        return self._facts(calls.valid_lines(self.parsed_calls))
+        return self.facts_of(calls.valid_lines(self.parsed_calls))
 
     @cached_property
     def _numbered_lines(self) -> DataFrame:
         return calls.with_call_ids(calls.valid_lines(self.parsed_calls))
 
-    def _facts(self, lines: DataFrame) -> DataFrame:
-        return calls.fact_rows(lines, self.feeds.brokers, self.feeds.stocks, self.dim_stock_spots)
+    def facts_of(self, lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Facts of parsed ``lines``, with the lines' columns ``keep`` besides."""
+        return calls.fact_rows(lines, self.feeds.brokers, self.feeds.stocks, self.dim_stock_spots, keep)
 
     @cached_property
     def fact_call(self) -> DataFrame:
-        return self._facts(self._numbered_lines)
+        return self.facts_of(self._numbered_lines)
 
-    def _full_info(self, facts: DataFrame) -> DataFrame:
+    def with_full_info(self, facts: DataFrame) -> DataFrame:
         return enrich.calls_full_info(facts, self.dim_broker, self.investor_currency, self.dim_stock)
 
     @cached_property
     def calls_full_info(self) -> DataFrame:
         """Enriched calls without call_id."""
-        return self._full_info(self.fact_rows)
+        return self.with_full_info(self.fact_rows)
 
     @cached_property
     def typed_calls(self) -> DataFrame:
@@ -151,7 +168,7 @@ class Warehouse:
 
     @cached_property
     def calls_full_info_with_ids(self) -> DataFrame:
-        return self._full_info(self.fact_call)
+        return self.with_full_info(self.fact_call)
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -193,12 +210,7 @@ class Warehouse:
         """Facts of the latest month, which is picked before copies are dropped and ids resolved."""
         log = self.feeds.call_log
         lines = calls.distinct_lines(calls.in_latest_month(calls.dated_lines(log), log))
-        return self._facts(calls.valid_lines(lines))
-
-    @cached_property
-    def last_month_calls(self) -> DataFrame:
-        """Enriched calls of the latest month; their call_id needs the whole log to be numbered first."""
-        return self._full_info(self._facts(calls.in_latest_month(self._numbered_lines, self.feeds.call_log)))
+        return self.facts_of(calls.valid_lines(lines))
 
     @cached_property
     def brokers_stats_last_month(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -90,6 +90,29 @@ CSV_HEADERS = {"s_to_d": "s to d", "e_to_d": "e to d"}
 CSV_OPTIONS = {"mode": "FAILFAST", "escape": '"', "nullValue": "", "emptyValue": ""}
 
 
+# Text of numbers and timestamps. Without this check NaN, Infinity and 1.5d would count as numbers.
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+_FIELD_TEXT = {
+    IntegerType(): r"^[+-]?[0-9]+\z",
+    LongType(): r"^[+-]?[0-9]+\z",
+    DoubleType(): _NUMBER,
+    TimestampType(): r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z\z",
+}
+
+
+def _as_text(schema: StructType, names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType(), True) for name, _ in zip(names, schema.fields, strict=True)])
+
+
+def _typed(field: StructField, text: Column) -> Column:
+    """``text`` under the field's declared type; other text than the type's raises an error."""
+    pattern = _FIELD_TEXT.get(field.dataType)
+    if pattern is None:
+        return text.alias(field.name)
+    wrong = F.raise_error(F.concat(F.lit(f"Not a value of {field.name}: "), text)).cast(field.dataType)
+    return F.when(text.isNull() | text.rlike(pattern), text.cast(field.dataType)).otherwise(wrong).alias(field.name)
+
+
 def csv_header(name: str) -> list[str]:
     return [CSV_HEADERS.get(c, c) for c in FEED_SCHEMAS[name].names]
 
@@ -99,10 +122,15 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     A wrong header or a malformed line fails the read rather than being silently dropped.
     """
-    fields = zip(csv_header(name), FEED_SCHEMAS[name].fields)
-    in_file = StructType([StructField(header, f.dataType, True) for header, f in fields])
-    reader = spark.read.schema(in_file).options(header=True, enforceSchema=False, **CSV_OPTIONS)
-    return reader.csv(path).toDF(*FEED_SCHEMAS[name].names)
+    schema = FEED_SCHEMAS[name]
+    reader = spark.read.schema(_as_text(schema, csv_header(name))).options(header=True, enforceSchema=False, **CSV_OPTIONS)
+    rows = reader.csv(path).toDF(*schema.names)
+    return rows.select(*[_typed(f, F.col(f.name)) for f in schema.fields])
+
+
+def files_without_header(lines: DataFrame) -> DataFrame:
+    """(feed, file) of the files whose first line is missing."""
+    return lines.groupBy("feed", "file").agg(F.min("line_no").alias("first")).where("first <> 1").drop("first")
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -119,11 +147,15 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         is_header & ~F.replace(line, F.lit('"'), F.lit("")).eqNullSafe(F.try_element_at(headers, feed))
     )
     is_data = F.when(wrong, F.raise_error(F.concat(F.lit("Unexpected feed or header: "), line))).otherwise(~is_header)
+    texts = [
+        F.when(feed == n, F.from_csv(line, _as_text(FEED_SCHEMAS[n], FEED_SCHEMAS[n].names).toDDL(), CSV_OPTIONS)).alias(n)
+        for n in FEED_NAMES
+    ]
     parsed = [
-        F.when(feed == n, F.from_csv(line, FEED_SCHEMAS[n].toDDL(), CSV_OPTIONS)).alias(n)
+        F.when(feed == n, F.struct(*[_typed(f, F.col(f"{n}.{f.name}")) for f in FEED_SCHEMAS[n].fields])).alias(n)
         for n in FEED_NAMES
     ]
-    return lines.where(is_data.cast("boolean")).select("feed", *parsed)
+    return lines.where(is_data.cast("boolean")).select("feed", *texts).select("feed", *parsed)
 
 
 @dataclass

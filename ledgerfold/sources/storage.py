@@ -8,6 +8,7 @@ a written table also cuts the lineage of the plan that produced it.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 
@@ -52,20 +53,21 @@ def write_table(
     *,
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
+    slices: int = 1,
     mode: str = "overwrite",
 ) -> DataFrame:
     """Write ``df`` as Parquet and return the stored table.
 
     ``sort_by`` clusters rows inside each file so that row-group statistics
-    let later scans skip data; ``partition_by`` lays out one folder per value.
+    let later scans skip data; ``partition_by`` lays out one folder per value, which ``slices``
+    tasks fill.
     """
     out = df
     order = [*(partition_by or []), *(sort_by or [])]
     if partition_by:
-        # Range partitioning on (partition columns, sort columns) balances the
-        # tasks even when one partition value holds most rows, and each task
-        # writes into few partition folders.
-        out = out.repartitionByRange(*[F.col(c) for c in order])
+        # Ranges would need a sample first, which computes ``df`` twice.
+        slice_of_row = F.pmod(F.xxhash64(*(sort_by or df.columns)), F.lit(slices))
+        out = out.repartition(*partition_by, slice_of_row)
     if order:
         out = out.sortWithinPartitions(*order)
     writer = out.write.mode(mode)
@@ -87,6 +89,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: it changes when one is added, removed or rewritten."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    seen = []
+    for path in paths:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(conf).listFiles(folder, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+
+
 def write_report(df: DataFrame, path: str, what: str) -> DataFrame:
     """Store a report of rejected or suspicious rows and raise an alert when it is not empty."""
     stored = write_table(df, path)

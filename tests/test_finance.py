@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from ledgerfold.functions.money import MONEY
 from ledgerfold.operators import calls, enrich, payroll, performance
 from ledgerfold.plans.warehouse import to_output
 
@@ -40,9 +39,24 @@ def test_teams_add_up_their_brokers(spark):
 
 
 def test_values_keep_every_digit(spark):
-    texts = ["0.0000004$", "1234567890123456789012$", "-3", None]
-    lines = spark.createDataFrame([("f", i, t, 1, MARCH) for i, t in enumerate(texts)], "source_file string, line_no long, value string, stock_id long, call_date date")
-    prices = spark.createDataFrame([(1, MARCH, 0.0000125)], "stock_id long, date date, value double")
-    got = {r.line_no: r.transaction_value_dollars for r in calls.with_dollar_value(lines, prices).collect()}
-    assert got == {0: 0.0000004, 1: 1234567890123456789012.0, 2: 0.0000375, 3: None}
-    assert MONEY.scale == 12
+    values = {
+        "0.0000004$": 0.0000004, "1234567890123456789012$": 1234567890123456789012.0, None: None,
+        "-3": 0.0000375, "0.1234567": 0.1234567 * 0.0000125, "123456789012345678901234567890": 1.5432098626543210e24,
+    }
+    lines = [("f", i, text, 1, MARCH) for i, text in enumerate(values)]
+    lines += [("f", 10, "0.1234567", 2, MARCH), ("f", 11, "200000000000000", 2, MARCH), ("f", 12, "1.5", 3, MARCH), ("f", 13, "1", 4, MARCH)]
+    rows = spark.createDataFrame(lines, "source_file string, line_no long, value string, stock_id long, call_date date")
+    prices = spark.createDataFrame(
+        [(1, MARCH, 0.0000125), (2, MARCH, 1000.0), (3, MARCH, 12_000_000.0), (4, MARCH, None)], "stock_id long, date date, value double"
+    )
+    got = {r.line_no: r.transaction_value_dollars for r in calls.with_dollar_value(rows, prices).collect()}
+    assert [got[i] for i in range(len(values))] == list(values.values())
+    assert [got[i] for i in (10, 11, 12, 13)] == [123.4567, 2e17, 18_000_000.0, None]
+
+
+def test_extreme_trades_stop_no_report(spark):
+    rows = spark.createDataFrame([*CALLS, (1, MARCH, 1, 1, "Euro", 2e16), (3, MARCH, 1, 1, "Dollar", 1e300)], SCHEMA)
+    pay = {r.broker_id: r.monthly_commission for r in to_output(payroll.brokers_pay_parts(rows)).collect()}
+    assert pay == {1: 2e14 + 10, 2: 50.0, 3: None}
+    finance = to_output(payroll.company_finance(enrich.with_company_commission(rows))).collect()
+    assert finance[0].company_commission == 2e16 * 0.0125 + 1000 * 0.0025 + 500 * 0.0025 + 100 * 0.005 + 200 * 0.0025

@@ -3,7 +3,7 @@
 import pytest
 import support
 
-from ledgerfold.plans import jobs
+from ledgerfold.plans import build, jobs
 from ledgerfold.plans import reference_sql as ref
 from ledgerfold.sources.storage import fresh_folder, storage_root
 
@@ -69,6 +69,11 @@ JOBS = [
     (jobs.currency_commission_by_month, ref.CURRENCY_COMMISSION_BY_MONTH_SQL),
     (jobs.transactions_local_currency, ref.TRANSACTIONS_LOCAL_CURRENCY_SQL),
     (jobs.broker_salary_change, ref.BROKER_SALARY_CHANGE_SQL),
+    (jobs.payroll_back_pay, ref.PAYROLL_BACK_PAY_SQL),
+    (jobs.audit_call_load, ref.AUDIT_CALL_LOAD_SQL),
+    (jobs.investor_holdings, ref.INVESTOR_HOLDINGS_SQL),
+    (jobs.trades_at_last_price, ref.TRADES_AT_LAST_PRICE_SQL),
+    (build.build_warehouse, ref.WAREHOUSE_TABLES_SQL),
     (jobs.daily_company_commission, ref.DAILY_COMPANY_COMMISSION_SQL),
 ]
 
