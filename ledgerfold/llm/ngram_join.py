@@ -41,6 +41,8 @@ SKETCH_BITS = 1_024
 WIDE_SKETCH_BITS = 16_384
 WIDE_FROM = 500
 PIVOT_ROUNDS = 2
+#: Earlier anchors that each set remembers, so that two sets that share many meet at few of them.
+EARLIER_ANCHORS = 4
 #: N-grams of a block of sets whose links are counted together, and the least that a set counts for.
 BLOCK_NGRAMS = 500_000
 SET_NGRAMS = 1_000
@@ -181,6 +183,16 @@ def _cells(signatures: DataFrame, percent: int) -> DataFrame:
     return stored(met.alias("a").join(met.alias("b"), partner, "left_semi"), "cells")
 
 
+def _with_earlier_anchors(cells: DataFrame) -> DataFrame:
+    """``cells`` with the last few anchors that each set has before this one.
+
+    Two sets that have one of them in common meet there already: an earlier anchor leaves more
+    n-grams to share, so whatever lets them meet at this one also does at that one.
+    """
+    before = Window.partitionBy("set").orderBy("at").rowsBetween(-EARLIER_ANCHORS, -1)
+    return cells.withColumn("earlier", F.collect_list("anchor").over(before))
+
+
 def _shingles_of(texts: DataFrame, signatures: DataFrame, cells: DataFrame, n: int) -> DataFrame:
     """(set, shingles) of the sets in ``cells``, made again from one text of each."""
     one_row = F.min(F.struct("text_id", "key")).alias("row")
@@ -328,9 +340,11 @@ def similar_texts(
             allowed = F.lit(True)
         else:
             # All that is still open. The sketches keep unlike texts of one anchor from pairing up.
-            grouped = pivots = grouped.join(shingles.select("set", "sketch"), "set")
-            allowed = (F.col("a.set") < F.col("b.set")) & _sketches_allow(
-                F.col("a.sketch"), F.col("b.sketch"), F.col("a.size") + F.col("b.size"), percent
+            grouped = pivots = _with_earlier_anchors(grouped).join(shingles.select("set", "sketch"), "set")
+            allowed = (
+                (F.col("a.set") < F.col("b.set"))
+                & ~F.arrays_overlap("a.earlier", "b.earlier")
+                & _sketches_allow(F.col("a.sketch"), F.col("b.sketch"), F.col("a.size") + F.col("b.size"), percent)
             )
         met = grouped.alias("a").join(
             pivots.alias("b"),
