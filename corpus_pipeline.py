@@ -7,6 +7,9 @@ stage's result in the session's shared checkpoint folder before the next one rea
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,25 +22,46 @@ from ledgerfold.llm.queries import SOURCE_WEIGHTS, table
 from ledgerfold.llm.toxicity import learn_severity, with_toxicity
 
 
+#: Rows that Spark hands to Python at once. Texts can be long, and executors hold several batches.
+ROWS_AT_ONCE = 1_000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Makes the session hand texts to Python in small batches, from this stage on."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters: NULL and empty texts, and those of digits or signs only.
 
-    All others get a language and stay, however low its score. They stay too if no document
-    is labelled, so that there is no language to learn.
+    All others stay, and where ``lang`` is missing it becomes the language of their text. They stay
+    too if no document is labelled, so that there is no language to learn.
     """
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = with_language(docs, model, into="__language")
-    return labelled.where(F.col("__language.name") != UNKNOWN).select(*docs.columns)
+    known = labelled.where(F.col("__language.name") != UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "__language.name")).select(*docs.columns)
 
 
+@in_small_batches
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops toxic documents, by a model fitted to the labelled ones."""
+    """Drops toxic documents, by a model fitted to the labelled ones. NULL and empty texts stay."""
     model = learn_severity(docs, table(spark, sf_dir, "labels"))
     return with_toxicity(docs, model, into="__toxicity").where("not __toxicity.toxic").select(*docs.columns)
 
 
+@in_small_batches
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of similar texts: those that share 0.8 of their word 5-grams.
 
@@ -50,14 +74,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.select("*", place).join(broadcast_if_small(others), "__row", "left_anti").select(*docs.columns)
 
 
+@in_small_batches
 def not_in_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents of which a twentieth or more stands in benchmark passages."""
+    """Drops documents of which a twentieth or more stands in benchmark passages. NULL and empty texts stay."""
     found = find_benchmark_passages(docs, table(spark, sf_dir, "benchmark"), into="__shared")
     return found.where(~is_contaminated(F.col("__shared"))).select(*docs.columns)
 
 
+@in_small_batches
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training text: blocks of all sources, mixed to their target shares."""
+    """The training text: blocks of all sources, mixed to their target shares. NULL and empty texts add no words."""
     return mixed_texts(docs, SOURCE_WEIGHTS)
 
 
