@@ -111,7 +111,9 @@ def fit_severity(
         values[size:] = np.maximum.accumulate(values[size:])
     weights, cuts = values[:size], values[size:]
     model = SeverityModel(dict(zip(vocabulary, weights.tolist(), strict=True)), cuts.tolist())
-    model.cutoff = best_cutoff(np.array([1 - model.grades(u)[0] for u in uses]), grades > 0)
+    # A text without any of the words is never toxic, however common toxic texts are.
+    without = float(np.nextafter(1 - model.grades([])[0], 2))
+    model.cutoff = max(without, best_cutoff(np.array([1 - model.grades(u)[0] for u in uses]), grades > 0))
     return model
 
 
@@ -133,8 +135,8 @@ def learn_severity(
 ) -> SeverityModel:
     """Fit a model to ``documents`` that ``labels`` marks as toxic (1) or not (0).
 
-    A document with both marks counts as toxic. Without examples of both kinds the model
-    knows no words and finds nothing toxic.
+    A document with both marks counts as toxic. Without examples of both kinds, or
+    words that tell them apart, the model knows no words and finds nothing toxic.
     """
     marks = (
         labels.where(F.col(key).isNotNull() & F.col(toxic).isNotNull())
@@ -175,6 +177,8 @@ def learn_severity(
         .limit(VOCABULARY)
         .collect()
     )
+    if not telling:
+        return SeverityModel({}, [30.0] * (GRADES - 1))
     vocabulary = {bytes(r.feature): r.typical for r in telling}
 
     def keep():

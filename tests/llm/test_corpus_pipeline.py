@@ -1,3 +1,6 @@
+import os
+
+import corpus_pipeline
 from corpus_pipeline import known_language, one_of_each_group
 
 from ledgerfold.llm.common import stored
@@ -18,3 +21,22 @@ def test_only_texts_without_letters_have_no_language(spark):
         documents = spark.createDataFrame(rows, "text string, lang string")
         kept = known_language(spark, documents, "").collect()
         assert sorted(kept) == [("some words", label), ("один", label)]
+
+
+def test_whole_pipeline(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stored(stage(spark, docs, folder), "stage")
+        assert kept.columns == docs.columns, name
+        assert 0 < kept.count() <= docs.count(), name
+        assert kept.where("lang is null").count() == 0, name
+        docs = kept
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() > 0
+
+
+def test_stages_take_empty_tables(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, stored(docs, "empty"), folder).count() == 0, name
