@@ -22,6 +22,7 @@ from ledgerfold.operators import (
     calls,
     cleansing,
     dimensions,
+    duplicates,
     enrich,
     holdings,
     integrity,
@@ -561,6 +562,13 @@ def audit_call_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.audit_call_load(wh.feeds.call_log, lines)
 
 
+def duplicate_investors(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Investors who were entered more than once under the same or a similar name, in groups to merge."""
+    root = warehouse_root(spark, feeds_dir)
+    investors = write_table(warehouse(spark, feeds_dir).dim_investor, fresh_folder(root, "investors"))
+    return duplicates.duplicate_investors(investors, lambda table: write_table(table, fresh_folder(root, "links")))
+
+
 # ====================================================================== holdings
 
 

@@ -873,3 +873,14 @@ REFRESHED_REPORTS_SQL = _query(
     "net_income",
     "valid",
 )
+
+_SAME_PHONE = "contains(a.phone, '-') AND substring(a.phone, instr(a.phone, '-') + 1) <> '' AND contains(b.phone, '-') AND substring(a.phone, instr(a.phone, '-') + 1) = substring(b.phone, instr(b.phone, '-') + 1)"
+DUPLICATE_INVESTORS_SQL = f"""WITH RECURSIVE inv AS MATERIALIZED ({DIM_INVESTOR_SQL}),
+links AS MATERIALIZED (
+    SELECT a.investor_id AS a, b.investor_id AS b FROM inv a JOIN inv b
+      ON a.investor_id <> b.investor_id
+     AND ((trim(a.email) <> '' AND lower(trim(a.email)) = lower(trim(b.email))) OR ({_SAME_PHONE}))
+     AND levenshtein(lower(trim(a.name)), lower(trim(b.name))) <= 2),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b)
+SELECT investor_id, least(investor_id, (SELECT min(b) FROM reached r WHERE r.a = investor_id)) AS group_id, name
+FROM inv WHERE investor_id IN (SELECT a FROM links)"""

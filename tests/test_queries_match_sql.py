@@ -71,6 +71,7 @@ JOBS = [
     (jobs.broker_salary_change, ref.BROKER_SALARY_CHANGE_SQL),
     (jobs.payroll_back_pay, ref.PAYROLL_BACK_PAY_SQL),
     (jobs.audit_call_load, ref.AUDIT_CALL_LOAD_SQL),
+    (jobs.duplicate_investors, ref.DUPLICATE_INVESTORS_SQL),
     (jobs.investor_holdings, ref.INVESTOR_HOLDINGS_SQL),
     (jobs.trades_at_last_price, ref.TRADES_AT_LAST_PRICE_SQL),
     (build.build_warehouse, ref.WAREHOUSE_TABLES_SQL),
