@@ -19,7 +19,8 @@ from ledgerfold.llm.common import text_function
 
 #: Distinct pre-tokens whose piece counts a Python worker remembers.
 REMEMBERED = 300_000
-#: Up to this character, composed form is the text itself and lower case needs no context.
+#: Up to this character, composed form is the text itself, lower case needs no context, and all
+#: versions of Unicode agree on letters and digits.
 _SIMPLE = regex.compile("[^\\x00-\\u017f]")
 _SPACE = regex.compile(r"\s+")
 
@@ -32,7 +33,7 @@ class PieceCounter:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
         layout = json.loads(definition)
         whole = Tokenizer.from_str(definition)
@@ -42,6 +43,8 @@ class PieceCounter:
         self.pieces.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         split = layout["pre_tokenizer"]["pretokenizers"][0]
         self.pre_token = regex.compile(split["pattern"]["Regex"])
+        # The library knows letters and digits by another version of Unicode than ``regex`` does.
+        self.split = pre_tokenizers.Split(Regex(split["pattern"]["Regex"]), "removed", invert=True)
         special = [token["content"] for token in layout["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
         self.known: dict[str, int] = {}
@@ -52,8 +55,10 @@ class PieceCounter:
         parts = self.special.split(text)
         frequencies: Counter[str] = Counter()
         for part in parts:
-            plain = part.lower() if not _SIMPLE.search(part) else self.normalize(part)
-            frequencies.update(self.pre_token.findall(plain))
+            if _SIMPLE.search(part):
+                frequencies.update(token for token, _ in self.split.pre_tokenize_str(self.normalize(part)))
+            else:
+                frequencies.update(self.pre_token.findall(part.lower()))
         known = self.known
         if new := [token for token in frequencies if token not in known]:
             if len(known) + len(new) > REMEMBERED:

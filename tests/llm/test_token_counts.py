@@ -46,3 +46,14 @@ def test_forgetting_known_pieces_changes_nothing(monkeypatch):
     with open(FILE, encoding="utf-8") as file:
         counter = PieceCounter(file.read())
     assert [counter.count(t) for t in TEXTS] == [by_library(t) for t in TEXTS]
+
+
+@needs_file
+def test_every_character_counts_as_the_library_has_it():
+    from tokenizers import Tokenizer
+
+    texts = [f"a{chr(c)}1{chr(c)}" for c in range(1, 0x32000) if not 0xD800 <= c < 0xE000]
+    with open(FILE, encoding="utf-8") as file:
+        counter = PieceCounter(file.read())
+    encoded = Tokenizer.from_file(FILE).encode_batch_fast(texts, add_special_tokens=False)
+    assert [text for text, known in zip(texts, encoded, strict=True) if counter.count(text) != len(known)] == []
