@@ -16,10 +16,9 @@ warehouse current:
   row, whatever its age: the grouping has no time limit, and its state grows
   with brokers x days, not with lines.
 
-Re-delivered copies of a line carry the line's logged_at, so they are dropped
-by streaming de-duplication on (source_file, line_no, logged_at) with a
-watermark on logged_at; the watermark lets Spark forget keys once no copy can
-still come. Every query keeps its offsets and state in a checkpoint folder,
+Re-delivered copies of a line are dropped by streaming de-duplication on
+(source_file, line_no), without a watermark, since a line may land however late.
+Every query keeps its offsets and state in a checkpoint folder,
 so it resumes after a stop without losing or repeating lines.
 
 Aggregates are written per micro-batch as the rows that changed, into

@@ -7,10 +7,11 @@ commits leaves nothing visible, so the next run simply loads those lines
 again. Quarantined lines go to ``quarantine/run=<n>`` the same way.
 
 The stored table is its own record of loaded lines: (source_file, line_no)
-of every committed row. A run reads only those two columns, and only for the
-files that are arriving (the filter reaches the Parquet scan), so the check
-does not scan the whole history. Stored rows are never rewritten, so their
-call_id never changes; new ids continue after the largest stored one.
+of every committed row. A run reads only those two columns, and only in the
+months of the calls that are arriving: a copy of a line has the same call date,
+so it was stored under the same month. Quarantined lines are few and read whole.
+Stored rows are never rewritten, so their call_id never changes; new ids
+continue after the largest stored one.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ RUN = "run"
 
 # The columns of stored lines that later runs look at.
 BOOKKEEPING = f"source_file string, line_no long, call_id long, {RUN} int"
+MONTH = "call_month"
 
 
 def fact_path(store: str) -> str:
@@ -35,9 +37,10 @@ def quarantine_path(store: str) -> str:
     return table_path(store, "quarantine")
 
 
-def stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored(spark: SparkSession, path: str, *, by_month: bool = False) -> DataFrame | None:
     """What a stored table tells of earlier runs; also of runs that left no rows."""
-    return spark.read.schema(BOOKKEEPING).parquet(path) if table_exists(spark, path) else None
+    columns = f"{BOOKKEEPING}, {MONTH} date" if by_month else BOOKKEEPING
+    return spark.read.schema(columns).parquet(path) if table_exists(spark, path) else None
 
 
 def next_run(spark: SparkSession, store: str) -> int:
@@ -51,24 +54,26 @@ def next_run(spark: SparkSession, store: str) -> int:
     return last + 1
 
 
-def _keys_already_stored(spark: SparkSession, path: str, arriving_files: DataFrame, before_run: int) -> DataFrame | None:
-    table = stored(spark, path)
-    if table is None:
-        return None
-    return table.where(F.col(RUN) < before_run).select(*calls.LINE_KEY).join(
-        arriving_files, "source_file", "left_semi"
-    )
+def _keys_already_stored(spark: SparkSession, store: str, parsed: DataFrame, before_run: int) -> list[DataFrame]:
+    """Keys of stored and of quarantined lines that may be among the ``parsed`` ones."""
+    files = parsed.select("source_file").distinct()
+    found = []
+    if (facts := stored(spark, fact_path(store), by_month=True)) is not None:
+        # Calendar months are few. As values, they let Spark skip the other months' folders.
+        months = parsed.select(F.trunc("call_date", "month")).distinct().collect()
+        found.append(facts.where(F.col(MONTH).isin([month for (month,) in months if month])))
+    if (quarantined := stored(spark, quarantine_path(store))) is not None:
+        found.append(quarantined)
+    return [t.where(F.col(RUN) < before_run).select(*calls.LINE_KEY).join(files, "source_file", "left_semi") for t in found]
 
 
 def new_lines(spark: SparkSession, arrived: DataFrame, store: str, run: int) -> DataFrame:
     """Distinct parsed lines of ``arrived`` that no earlier run has stored (as fact or quarantine)."""
     parsed = calls.parse_call_log(arrived)
-    files = parsed.select("source_file").distinct()
-    for path in (fact_path(store), quarantine_path(store)):
-        done = _keys_already_stored(spark, path, files, run)
-        if done is not None:
-            parsed = parsed.join(done, calls.LINE_KEY, "left_anti")
-    return parsed
+    lines = parsed
+    for done in _keys_already_stored(spark, store, parsed, run):
+        lines = lines.join(done, calls.LINE_KEY, "left_anti")
+    return lines
 
 
 def append_call_lines(
