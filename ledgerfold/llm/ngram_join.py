@@ -169,7 +169,11 @@ def _sketches_allow(one: Column, other: Column, sizes: Column, percent: int) ->
 
 
 def _cells(signatures: DataFrame, percent: int) -> DataFrame:
-    """(anchor, set, size, at) of the sets that may link to another one at that anchor."""
+    """(anchor, set, size, at, alone) of the sets that may link to another one at that anchor.
+
+    ``alone`` counts the set's anchors at which it meets no other. An original has few of them,
+    while each changed word of a copy adds some.
+    """
     sets = signatures.where("set is not null").dropDuplicates(["set"])
     placed = sets.select("set", F.col("size").cast("int").alias("size"), F.posexplode("anchors").alias("at", "anchor"))
     row = Window.partitionBy("anchor").orderBy("set")
@@ -180,7 +184,9 @@ def _cells(signatures: DataFrame, percent: int) -> DataFrame:
     )
     met = stored(met, "cells")
     partner = (F.col("a.anchor") == F.col("b.anchor")) & (F.col("a.set") != F.col("b.set")) & _may_link("a", "b", percent)
-    return stored(met.alias("a").join(met.alias("b"), partner, "left_semi"), "cells")
+    cells = met.alias("a").join(met.alias("b"), partner, "left_semi")
+    anchors = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    return stored(cells.withColumn("alone", anchors - F.count("*").over(Window.partitionBy("set"))), "cells")
 
 
 def _with_earlier_anchors(cells: DataFrame) -> DataFrame:
@@ -327,7 +333,9 @@ def similar_texts(
             "component", F.coalesce("component", "set")
         )
         if turn < PIVOT_ROUNDS:
-            order = F.xxhash64("set", F.lit(turn))
+            # First the likely originals, to which their copies are closer than to one another.
+            chance = F.xxhash64("set", F.lit(turn))
+            order = F.struct("alone", chance) if turn == 0 else chance
             pivots = (
                 grouped.groupBy("anchor")
                 .agg(
