@@ -752,6 +752,18 @@ DAILY_COMMISSION_SQL = _query(
     "SELECT date, CAST(day_commission AS DOUBLE) AS day_commission FROM daily_commission", "daily_commission"
 )
 
+BROKER_SESSIONS_SQL = _query(
+    """SELECT broker_id, min(logged_at) AS session_start, max(logged_at) AS session_end, count(*) AS n_calls,
+           count(*) FILTER (WHERE transactiontype = 1) AS n_purchases
+    FROM (SELECT *, count(*) FILTER (WHERE pause > INTERVAL 60 MINUTES) OVER w AS session
+          FROM (SELECT *, logged_at - lag(logged_at) OVER w AS pause
+                FROM resolved WHERE broker_id IS NOT NULL
+                WINDOW w AS (PARTITION BY broker_id ORDER BY logged_at, source_file, line_no))
+          WINDOW w AS (PARTITION BY broker_id ORDER BY logged_at, source_file, line_no))
+    GROUP BY broker_id, session""",
+    "resolved",
+)
+
 APPENDED_STOCK_SPOTS_SQL = _query(
     f"""SELECT num AS stock_id, d AS date, max(value) AS value
     FROM (SELECT DISTINCT num, {_day('time')} AS d, value FROM price_updates) u

@@ -28,6 +28,8 @@ current value of every key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -117,11 +119,18 @@ def daily_commission(facts: DataFrame, brokers: DataFrame, currencies: DataFrame
     )
 
 
-def write_updates(aggregates: DataFrame, out: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Start a query writing each micro-batch's changed rows to ``out/batch=<id>``."""
+def write_updates(
+    aggregates: DataFrame,
+    out: str,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    summary: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> StreamingQuery:
+    """Start a query writing each micro-batch's changed rows, or their ``summary``, to ``out/batch=<id>``."""
 
     def save(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(table_path(out, f"{BATCH}={batch_id}"))
+        summary(changed).write.mode("overwrite").parquet(table_path(out, f"{BATCH}={batch_id}"))
 
     writer = (
         aggregates.writeStream.outputMode("update")
