@@ -223,8 +223,9 @@ def language_shares(texts: pd.Series, scores: WordScores, transitions: np.ndarra
 def learn_languages(texts: DataFrame, *, text: str = "text", language: str = "lang") -> LanguageModel:
     """Fit a model to a sample of the labelled rows of ``texts``.
 
-    At most about ``TRAINING_TEXTS`` rows, chosen by the text's hash, with up to
-    ``TRAINING_WORDS`` consecutive words of each from a place that the hash sets.
+    At most about ``TRAINING_TEXTS`` texts, chosen by their hash, with up to
+    ``TRAINING_WORDS`` consecutive words of each from a place that the hash sets. A text counts once
+    for each language it is labelled with, however often it is repeated.
     """
     labelled = texts.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(
         F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(text).alias("hash")
@@ -241,8 +242,9 @@ def learn_languages(texts: DataFrame, *, text: str = "text", language: str = "la
 
     sample = (
         labelled.where(F.pmod("hash", F.lit(1_000_003)) < share)
-        .select("language", text_function(make, "words array<string>")("text", "hash").alias("found"))
-        .select("language", "found.words")
+        .select("language", "hash", text_function(make, "words array<string>")("text", "hash").alias("found"))
+        .select("language", "hash", "found.words")
+        .dropDuplicates(["language", "hash"])
     )
     rows = sorted((r.words, r.language) for r in sample.toLocalIterator() if r.words)
     return fit_language_model(rows)

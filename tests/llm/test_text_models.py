@@ -28,6 +28,15 @@ def test_languages_and_switches_are_told(spark):
     assert with_language(spark.createDataFrame([("a",)], "text string"), nothing).first().language.name == "und"
 
 
+def test_repeated_texts_count_once_for_a_language(spark):
+    rng = random.Random(3)
+    rows = [(prose(rng, lang), lang) for lang in WORDS for _ in range(20)]
+    once, often = (
+        learn_languages(spark.createDataFrame(r, "text string, lang string")) for r in (rows, rows + rows[:1] * 300)
+    )
+    assert once.languages == often.languages and (once.transitions == often.transitions).all()
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(2)
     bad = [i % 4 == 0 for i in range(400)]
