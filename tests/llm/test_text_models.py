@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ledgerfold.llm import top_k_search
 from ledgerfold.llm.language_id import learn_languages, with_language
 from ledgerfold.llm.quality import judge_quality
 from ledgerfold.llm.top_k_search import highest_inner_products
@@ -72,3 +73,18 @@ def test_top_k_matches_brute_force(spark):
             scores = [(-sum(a * b for a, b in zip(q, v, strict=True)), i) for j, (i, v) in enumerate(sound) if j != at]
             want += [(query, n + 1, i, -s) for n, (s, i) in enumerate(sorted(scores)[:7])]
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == sorted(want)
+
+
+def test_top_k_over_many_blocks(spark, monkeypatch):
+    """Blocks stay bounded however long the table is, for small components and for ones beyond 16 bits."""
+    monkeypatch.setattr(top_k_search, "BLOCK", 16)
+    rng = random.Random(6)
+    for most in (5, 90_000):
+        vectors = [[rng.randint(-most, most) for _ in range(1 + i % 4)] for i in range(600)]
+        table = spark.createDataFrame([(i, [x / 64 for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        got = highest_inner_products(table, k=3).collect()
+        want = []
+        for query in range(0, 600, 20):
+            scores = [(-sum(a * b for a, b in zip(vectors[query], v)), i) for i, v in enumerate(vectors) if i != query]
+            want += [(query, n + 1, i, -s) for n, (s, i) in enumerate(sorted(scores)[:3])]
+        assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == sorted(want)
