@@ -169,10 +169,10 @@ def fact_rows(
     )
 
 
-def with_call_ids(lines: DataFrame, first: int | Column = 1) -> DataFrame:
+def with_call_ids(lines: DataFrame, first: int | Column = 1, *, repeated: bool = False) -> DataFrame:
     """Adds call_id 1..n (from ``first``) in (source_file, line_no) order, without a global sort task.
 
     Ids depend only on the line keys, so valid lines can be numbered before
-    their ids and values are resolved; ``fact_rows`` keeps the column.
+    their ids and values are resolved; ``fact_rows`` keeps the column. Of ``repeated`` lines, one each is kept.
     """
-    return with_line_ids(lines, "source_file", "line_no", "call_id", first=first)
+    return with_line_ids(lines, "source_file", "line_no", "call_id", first=first, repeated=repeated)

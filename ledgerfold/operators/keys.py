@@ -49,14 +49,18 @@ def with_line_ids(
     *,
     first: int | Column = 1,
     lines_per_bucket: int = LINES_PER_BUCKET,
+    repeated: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows ``first, first+1, ...`` in (file, line) order.
 
-    (file, line) must be unique. The offsets table has one row per bucket,
+    (file, line) must be unique; of ``repeated`` lines, one each is kept. The offsets table has one row per bucket,
     i.e. about rows / ``lines_per_bucket`` rows, and is joined back (Spark
     broadcasts it when its measured size allows).
     """
     keyed = df.withColumn(_BUCKET, F.floor(F.col(line_col) / F.lit(lines_per_bucket)))
+    if repeated:
+        # Copies meet in their bucket, so that one shuffle of the rows serves to drop them and to number the rest.
+        keyed = keyed.repartition(file_col, _BUCKET).dropDuplicates([file_col, _BUCKET, line_col])
     sizes = keyed.groupBy(file_col, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(file_col, _BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(file_col, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF))

@@ -134,7 +134,8 @@ class Warehouse:
 
     @cached_property
     def call_failures(self) -> DataFrame:
-        return calls.validate_call_log(self.parsed_calls)
+        # Copies of a line fail alike, so only those of failing lines need to be dropped.
+        return calls.distinct_lines(calls.validate_call_log(calls.dated_lines(self.feeds.call_log)))
 
     @cached_property
     def fact_rows(self) -> DataFrame:
@@ -143,7 +144,7 @@ class Warehouse:
 
     @cached_property
     def _numbered_lines(self) -> DataFrame:
-        return calls.with_call_ids(calls.valid_lines(self.parsed_calls))
+        return calls.with_call_ids(calls.valid_lines(calls.dated_lines(self.feeds.call_log)), repeated=True)
 
     def facts_of(self, lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Facts of parsed ``lines``, with the lines' columns ``keep`` besides."""

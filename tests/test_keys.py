@@ -13,6 +13,14 @@ def test_line_ids_dense_in_file_and_line_order(spark):
     assert [by_key[k] for k in ordered] == list(range(10, 10 + len(rows)))
 
 
+def test_repeated_lines_get_one_id(spark):
+    rows = [("a.csv", n) for n in range(50)] * 3 + [("b.csv", 4)]
+    df = spark.createDataFrame(rows, "source_file string, line_no long").repartition(7)
+    numbered = with_line_ids(df, "source_file", "line_no", "call_id", lines_per_bucket=16, repeated=True)
+    got = sorted((r.source_file, r.line_no, r.call_id) for r in numbered.collect())
+    assert got == [(*row, n) for n, row in enumerate(sorted(set(rows)), start=1)]
+
+
 def test_consecutive_ids_dense_with_repeated_rows(spark):
     rows = [("b",), ("a",), ("b",), (None,), ("c",), ("a",)] * 20
     df = spark.createDataFrame(rows, "name string").repartition(3)
