@@ -302,12 +302,11 @@ def _fact_for_storage(facts: DataFrame) -> DataFrame:
 def load_fact_call(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Fact table: quarantines failing lines, reports dangling ids, stores partitioned by call month.
 
-    The parsed lines are stored first. The quarantine, the numbering and the facts read them
-    there, so the log itself is read and freed of copies once.
+    The quarantine picks the failing lines before it drops copies, so the lines of the log are
+    shuffled whole for the facts alone.
     """
     wh = wh or warehouse(spark, feeds_dir)
     source = _fact_source(spark, feeds_dir)
-    wh.parsed_calls = write_table(wh.parsed_calls, fresh_folder(warehouse_root(spark, feeds_dir), "parsed_calls"))
     _report(spark, feeds_dir, "fact_call_quarantine", wh.call_failures, "call-log lines quarantined")
     stored = _store(
         spark,
@@ -316,7 +315,7 @@ def load_fact_call(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = N
         _fact_for_storage(wh.fact_call),
         partition_by=["call_month"],
         sort_by=["source_file", "line_no"],
-        slices=1 + wh.parsed_calls.count() // LINES_PER_SLICE,
+        slices=1 + wh.feeds.call_log.count() // LINES_PER_SLICE,
     )
     facts = stored.drop("call_month")
     _report(
