@@ -483,7 +483,9 @@ def team_report(spark: SparkSession, feeds_dir: str, manager_id: int = DEFAULT_M
 
 def mart_bookkeeping(spark: SparkSession, feeds_dir: str, wh: Warehouse | None = None) -> DataFrame:
     wh = wh or warehouse(spark, feeds_dir)
-    mart, unknown = marts.mart_bookkeeping(wh.salaries, wh.dim_broker)
+    # Stored, the salaries are worked out once for the mart and the report.
+    salaries = write_table(wh.salaries, fresh_folder(warehouse_root(spark, feeds_dir), "salaries"))
+    mart, unknown = marts.mart_bookkeeping(salaries, wh.dim_broker)
     _report(spark, feeds_dir, "report_salary_unknown_brokers", to_output(unknown), "salaries of unknown brokers")
     return _store(spark, feeds_dir, "mart_bookkeeping", mart)
 
