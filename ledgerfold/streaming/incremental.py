@@ -54,26 +54,29 @@ def next_run(spark: SparkSession, store: str) -> int:
     return last + 1
 
 
-def _keys_already_stored(spark: SparkSession, store: str, parsed: DataFrame, before_run: int) -> list[DataFrame]:
-    """Keys of stored and of quarantined lines that may be among the ``parsed`` ones."""
-    files = parsed.select("source_file").distinct()
+def _keys_already_stored(spark: SparkSession, store: str, dated: DataFrame, before_run: int) -> list[DataFrame]:
+    """Keys of stored and of quarantined lines that may be among the ``dated`` ones."""
+    files = dated.select("source_file").distinct()
     found = []
     if (facts := stored(spark, fact_path(store), by_month=True)) is not None:
         # Calendar months are few. As values, they let Spark skip the other months' folders.
-        months = parsed.select(F.trunc("call_date", "month")).distinct().collect()
+        months = dated.select(F.trunc("call_date", "month")).distinct().collect()
         found.append(facts.where(F.col(MONTH).isin([month for (month,) in months if month])))
     if (quarantined := stored(spark, quarantine_path(store))) is not None:
         found.append(quarantined)
     return [t.where(F.col(RUN) < before_run).select(*calls.LINE_KEY).join(files, "source_file", "left_semi") for t in found]
 
 
-def new_lines(spark: SparkSession, arrived: DataFrame, store: str, run: int) -> DataFrame:
-    """Distinct parsed lines of ``arrived`` that no earlier run has stored (as fact or quarantine)."""
-    parsed = calls.parse_call_log(arrived)
-    lines = parsed
-    for done in _keys_already_stored(spark, store, parsed, run):
-        lines = lines.join(done, calls.LINE_KEY, "left_anti")
-    return lines
+def new_lines(spark: SparkSession, arrived: DataFrame, store: str, run: int) -> tuple[DataFrame, DataFrame]:
+    """Valid lines and failures among ``arrived`` that no earlier run has stored, copies included.
+
+    Copies of a line are alike, so the few failures are picked before anything is shuffled.
+    """
+    dated = calls.dated_lines(arrived)
+    valid, failures = calls.valid_lines(dated), calls.validate_call_log(dated)
+    for done in _keys_already_stored(spark, store, dated, run):
+        valid, failures = (lines.join(done, calls.LINE_KEY, "left_anti") for lines in (valid, failures))
+    return valid, failures
 
 
 def append_call_lines(
@@ -93,23 +96,22 @@ def append_call_lines(
     how a restarted micro-batch stays exactly-once.
     """
     run = next_run(spark, store) if run is None else run
-    lines = new_lines(spark, arrived, store, run)
-    valid = calls.valid_lines(lines)
+    valid, failures = new_lines(spark, arrived, store, run)
     if with_ids:
         previous = stored(spark, fact_path(store))
         top = 0
         if previous is not None:
             found = previous.where(F.col(RUN) < run).agg(F.max("call_id")).first()[0]
             top = int(found) if found is not None else 0
-        valid = calls.with_call_ids(valid, first=top + 1)
+        valid = calls.with_call_ids(valid, first=top + 1, repeated=True)
         columns = ["call_id", *calls.FACT_COLUMNS]
     else:
+        valid = calls.distinct_lines(valid)
         columns = list(calls.FACT_COLUMNS)
     facts = calls.fact_rows(valid, brokers, stocks, spots)
     out = facts.select(*columns, F.trunc("date", "month").alias("call_month"))
     _write_run(out, fact_path(store), run, ["call_month"], calls.LINE_KEY)
-    failures = calls.validate_call_log(lines)
-    _write_run(failures, quarantine_path(store), run, [], calls.LINE_KEY)
+    _write_run(calls.distinct_lines(failures), quarantine_path(store), run, [], calls.LINE_KEY)
     return spark.read.schema(out.schema).parquet(table_path(fact_path(store), f"{RUN}={run}")).select(*columns)
 
 
