@@ -140,6 +140,27 @@ def company_finance(commissions: DataFrame, rates: PayRates = DEFAULT_RATES) ->
     )
 
 
+def monthly_totals(commissions: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:
+    """Per broker and month, what ``total_salaries`` and ``total_commissions`` need of all calls.
+
+    ``commissions`` are all calls with the firm's commission, NULL where there was no trade.
+    """
+    return commissions.groupBy("broker_id", *calendar_month()).agg(
+        *_pay_aggs(rates),
+        F.sum("commission").alias("company_commission"),
+        F.bool_or(F.col("transactiontype").isin(1, 2)).alias("_has_trade"),
+    )
+
+
+def total_salaries(totals: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:
+    paid = totals.where(F.col("_has_purchase") & F.col("broker_id").isNotNull())
+    return _with_salary(paid, rates).select("broker_id", "month", "year", "salary")
+
+
+def total_commissions(totals: DataFrame) -> DataFrame:
+    return totals.where("_has_trade").groupBy("month", "year").agg(F.sum("company_commission").alias("company_commission"))
+
+
 def company_net_income(finance: DataFrame) -> DataFrame:
     return finance.select(
         "month", "year", (F.col("company_commission") - F.col("company_expense")).alias("company_net_income")

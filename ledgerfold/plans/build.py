@@ -73,9 +73,11 @@ def refresh_monthly_reports(wh: Warehouse, store: str, load: str, new_lines: Dat
         touched = log.join(months, F.trunc(parse_day_first("call_date"), "month") == F.col("_month"), "left_semi")
         wh = wh.with_call_log(touched)
     folder = fresh_folder(store, f"refresh-{load}")
-    facts = write_table(wh.calls_full_info, table_path(folder, "calls"))
-    salaries = payroll.brokers_monthly_salary(facts, wh.rates)
-    commissions = payroll.company_monthly_commissions(enrich.with_company_commission(enrich.transactions(facts), wh.rates))
+    # One pass over the calls; all reports are made of its totals per broker and month.
+    priced = enrich.with_company_commission(wh.calls_full_info, wh.rates)
+    totals = write_table(payroll.monthly_totals(priced, wh.rates), table_path(folder, "totals"))
+    salaries = payroll.total_salaries(totals, wh.rates)
+    commissions = payroll.total_commissions(totals)
     expense = payroll.company_salary_expense(salaries)
     income = payroll.company_net_income(commissions.join(expense, MONTH))
     reports = (salaries, _with_previous_income(spark, commissions, store, load), expense, income)

@@ -31,6 +31,16 @@ def test_company_finance_from_one_pass(spark):
     assert pay == {1: 10.0, 2: 50.0}
 
 
+def test_reports_from_monthly_totals(spark):
+    rows = spark.createDataFrame(CALLS, SCHEMA)
+    priced = enrich.with_company_commission(rows)
+    totals = payroll.monthly_totals(priced)
+    want = payroll.company_monthly_commissions(enrich.transactions(priced))
+    assert sorted(map(tuple, payroll.total_commissions(totals).collect())) == sorted(map(tuple, want.collect()))
+    salaries = payroll.brokers_monthly_salary(rows)
+    assert sorted(map(tuple, payroll.total_salaries(totals).collect())) == sorted(map(tuple, salaries.collect()))
+
+
 def test_teams_add_up_their_brokers(spark):
     brokers = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "broker_id long, manager_id long")
     stats = performance.brokers_stats(spark.createDataFrame(CALLS[:5], SCHEMA))
