@@ -31,6 +31,8 @@ _OFF = "_ledgerfold_off"
 _BUCKET = "_ledgerfold_bucket"
 
 LINES_PER_BUCKET = 1 << 16
+#: Places in one of Spark's bitmaps.
+BITMAP_BITS = 1 << 15
 
 
 def _start(first: int | Column) -> Column:
@@ -41,6 +43,18 @@ def _columns(order_by: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
+def _lines_per_bucket(keyed: DataFrame, file_col: str, line_col: str, lines_per_bucket: int) -> DataFrame:
+    """Number of different lines in each bucket, as ``_n``.
+
+    Lines are marked in bitmaps, so that tasks send a few kilobytes for each bucket and not its lines.
+    """
+    place = F.pmod(F.col(line_col), F.lit(lines_per_bucket))
+    marked = keyed.groupBy(file_col, _BUCKET, F.floor(place / F.lit(BITMAP_BITS)).alias("_part")).agg(
+        F.bitmap_count(F.bitmap_construct_agg(place % F.lit(BITMAP_BITS))).alias("_marked")
+    )
+    return marked.groupBy(file_col, _BUCKET).agg(F.sum("_marked").alias("_n"))
+
+
 def with_line_ids(
     df: DataFrame,
     file_col: str,
@@ -57,11 +71,12 @@ def with_line_ids(
     i.e. about rows / ``lines_per_bucket`` rows, and is joined back (Spark
     broadcasts it when its measured size allows).
     """
-    keyed = df.withColumn(_BUCKET, F.floor(F.col(line_col) / F.lit(lines_per_bucket)))
+    bucket = F.floor(F.col(line_col) / F.lit(lines_per_bucket))
+    keyed = df.withColumn(_BUCKET, bucket)
     if repeated:
         # Copies meet in their bucket, so that one shuffle of the rows serves to drop them and to number the rest.
         keyed = keyed.repartition(file_col, _BUCKET).dropDuplicates([file_col, _BUCKET, line_col])
-    sizes = keyed.groupBy(file_col, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = _lines_per_bucket(df.withColumn(_BUCKET, bucket), file_col, line_col, lines_per_bucket)
     before = Window.orderBy(file_col, _BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(file_col, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF))
     position = F.row_number().over(Window.partitionBy(file_col, _BUCKET).orderBy(line_col))
