@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfold.functions.text import utc_day
+from ledgerfold.functions.text import parse_day_first, utc_day
 from ledgerfold.operators import calls
-from ledgerfold.streaming.calls import BATCH, distinct_stream_lines, write_updates
+from ledgerfold.streaming.calls import BATCH, write_updates
 
 PAUSE = "60 minutes"
 
@@ -59,11 +59,17 @@ def runs_of_lines(lines: DataFrame, brokers: DataFrame) -> DataFrame:
     )
 
 
+def session_lines(stream: DataFrame) -> DataFrame:
+    """The valid lines, with no more than a session needs: all of it is shuffled to find copies, which are alike."""
+    dated = stream.withColumn("call_date", parse_day_first("call_date"))
+    return calls.valid_lines(dated).select(*calls.LINE_KEY, "broker", "value", "logged_at")
+
+
 def follow_sessions(
     stream: DataFrame, brokers: DataFrame, out: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
     """Start storing the runs of every micro-batch under ``out``. Copies of a line count once."""
-    lines = calls.valid_lines(distinct_stream_lines(stream))
+    lines = session_lines(stream).dropDuplicates(calls.LINE_KEY)
     return write_updates(
         lines, out, checkpoint, available_now=available_now, summary=lambda batch: runs_of_lines(batch, brokers)
     )

@@ -41,3 +41,9 @@ def test_sessions_do_not_depend_on_the_order_of_arrival(spark):
     expected = [(broker, at(start), at(end), *counts) for broker, start, end, *counts in EXPECTED]
     assert followed(spark, ARRIVALS) == expected
     assert followed(spark, ARRIVALS[::-1]) == expected
+
+
+def test_only_what_sessions_need_is_shuffled(spark):
+    lines = sessions.session_lines(spark.createDataFrame(ARRIVALS[2], LOG_SCHEMA))
+    assert lines.columns == ["source_file", "line_no", "broker", "value", "logged_at"]
+    assert [r.line_no for r in lines.collect()] == [10]
