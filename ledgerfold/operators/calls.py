@@ -120,7 +120,7 @@ def with_stock_id(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def with_dollar_value(lines: DataFrame, spots: DataFrame) -> DataFrame:
+def with_dollar_value(lines: DataFrame, spots: DataFrame, *, keep_price: bool = False) -> DataFrame:
     """Adds ``transaction_value_dollars`` for lines carrying stock_id and a parsed date.
 
     A '$' amount is taken as it is; a share count is priced at the stock's
@@ -129,12 +129,14 @@ def with_dollar_value(lines: DataFrame, spots: DataFrame) -> DataFrame:
     price (no trade, dollar amounts, unresolved stock) are most of the log;
     a NULL join key would send them all to one reducer whenever the price
     table is too large to broadcast, so they join on a negative stock key
-    spread by a hash of the line, which no price row carries.
+    spread by a hash of the line, which no price row carries. With ``keep_price``, every line with a
+    stock gets that day's price as ``price``, dollar amounts too.
     """
     amount = unsigned_amount("value")
     is_shares = F.col("value").isNotNull() & ~F.col("value").endswith("$")
     needs_price = is_shares & F.col("stock_id").isNotNull()
-    keyed = lines.withColumn("_want_stock", F.when(needs_price, F.col("stock_id")).otherwise(missing_key(LINE_KEY)))
+    wants_price = F.col("stock_id").isNotNull() if keep_price else needs_price
+    keyed = lines.withColumn("_want_stock", F.when(wants_price, F.col("stock_id")).otherwise(missing_key(LINE_KEY)))
     prices = spots.where(F.col("stock_id") >= 0).select(
         F.col("stock_id").alias("_price_stock"), F.col("date").alias("_price_date"), F.col("value").alias("_price"),
         *[c for c in spots.columns if c == "price_date"],
@@ -147,14 +149,20 @@ def with_dollar_value(lines: DataFrame, spots: DataFrame) -> DataFrame:
     value = F.when(F.col("value").endswith("$"), amount.cast("double")).when(
         needs_price & F.col("_price").isNotNull(), exact_product(amount, "_price")
     )
+    if keep_price:
+        joined = joined.withColumn("price", F.col("_price"))
     return joined.withColumn("transaction_value_dollars", value).drop("_want_stock", "_price_stock", "_price_date", "_price")
 
 
 def fact_rows(
     valid: DataFrame, brokers: DataFrame, stocks: DataFrame, spots: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Fact rows without call_id for valid parsed lines, with the lines' columns ``keep`` besides."""
-    resolved = with_dollar_value(with_stock_id(with_broker_id(valid, brokers), stocks), spots)
+    """Fact rows without call_id for valid parsed lines, with the lines' columns ``keep`` besides.
+
+    ``keep`` may also name ``price``, the stock's price on the call's day.
+    """
+    identified = with_stock_id(with_broker_id(valid, brokers), stocks)
+    resolved = with_dollar_value(identified, spots, keep_price="price" in keep)
     ids = ["call_id"] if "call_id" in valid.columns else []
     return resolved.select(
         *ids,

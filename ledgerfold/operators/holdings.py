@@ -21,13 +21,16 @@ def with_shares(trades: DataFrame, spots: DataFrame) -> DataFrame:
     """Purchases and sales with a known investor and stock, their price and number of ``shares``.
 
     Shares are the trade's dollars by the price of its own day, to six decimals. They are NULL
-    when the dollars or the price are missing, or the price is not above 0.
+    when the dollars or the price are missing, or the price is not above 0. Trades that already
+    have their ``price`` keep it.
     """
-    prices = spots.select("stock_id", "date", F.col("value").alias("price"))
     known = trades.where(F.col("transactiontype").isin(1, 2) & F.col("investor_id").isNotNull() & F.col("stock_id").isNotNull())
     price = F.col("price").try_cast(_DIVISOR)
     shares = F.when(price > 0, (money("transaction_value_dollars") / price).try_cast(SHARES))
-    return known.join(prices, ["stock_id", "date"], "left").withColumn("shares", shares)
+    if "price" not in known.columns:
+        prices = spots.select("stock_id", "date", F.col("value").alias("price"))
+        known = known.join(prices, ["stock_id", "date"], "left")
+    return known.withColumn("shares", shares)
 
 
 def latest_prices(spots: DataFrame) -> DataFrame:

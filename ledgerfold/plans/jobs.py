@@ -576,13 +576,13 @@ def duplicate_investors(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def investor_holdings(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each investor's shares of each stock and their worth at the latest price."""
     wh = warehouse(spark, feeds_dir)
-    return to_output(holdings.investor_holdings(wh.fact_rows, wh.dim_stock_spots))
+    return to_output(holdings.investor_holdings(wh.facts_of(wh.traded_lines, keep=("price",)), wh.dim_stock_spots))
 
 
 def realised_gains(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The gain or loss of every sale against what the sold shares cost, first bought first sold."""
     wh = warehouse(spark, feeds_dir)
-    facts = wh.facts_of(calls.valid_lines(wh.parsed_calls), keep=("logged_at",))
+    facts = wh.facts_of(wh.traded_lines, keep=("logged_at", "price"))
     return to_output(holdings.realised_gains(facts, wh.dim_stock_spots))
 
 
@@ -590,8 +590,7 @@ def trades_at_last_price(spark: SparkSession, feeds_dir: str, days: int = 7) ->
     """Every trade's dollar value, share counts priced by the latest price of the last ``days`` days."""
     wh = warehouse(spark, feeds_dir)
     prices = holdings.carried_prices(wh.dim_stock_spots, days)
-    traded = calls.valid_lines(wh.parsed_calls).where("value is not null")
-    facts = calls.fact_rows(traded, wh.feeds.brokers, wh.feeds.stocks, prices, keep=("price_date",))
+    facts = calls.fact_rows(wh.traded_lines, wh.feeds.brokers, wh.feeds.stocks, prices, keep=("price_date",))
     return facts.select(
         *calls.LINE_KEY, "stock_id", "date", "price_date", F.col("transaction_value_dollars").alias("value_dollars")
     )

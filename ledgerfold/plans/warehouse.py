@@ -142,6 +142,12 @@ class Warehouse:
         """Fact rows without call_id (what every report needs)."""
         return self.facts_of(calls.valid_lines(self.parsed_calls))
 
+    @cached_property
+    def traded_lines(self) -> DataFrame:
+        """Valid lines with a trade. Copies of a line are alike, so trades are picked before copies meet in a shuffle."""
+        traded = calls.dated_lines(self.feeds.call_log).where("value is not null")
+        return calls.distinct_lines(calls.valid_lines(traded))
+
     @cached_property
     def _numbered_lines(self) -> DataFrame:
         return calls.with_call_ids(calls.valid_lines(calls.dated_lines(self.feeds.call_log)), repeated=True)

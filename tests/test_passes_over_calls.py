@@ -5,6 +5,7 @@ import glob
 from pyspark.sql import functions as F
 from support import data_dir
 
+from ledgerfold.operators.keys import with_line_ids
 from ledgerfold.plans import jobs
 from ledgerfold.sources.storage import fresh_folder, storage_root
 from ledgerfold.streaming.incremental import new_lines
@@ -40,3 +41,18 @@ def test_bookkeeping_stores_salaries_once(spark, monkeypatch):
     folder = data_dir("sf0.001")
     assert jobs.mart_bookkeeping(spark, folder).count() > 0
     assert "salaries" in stored_under_warehouse(spark, folder)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbering_shuffles_lines_once(spark):
+    lines = spark.range(70_000).select(F.lit("a.csv").alias("source_file"), (F.col("id") * 2).alias("line_no"))
+    numbered = with_line_ids(lines.union(lines), "source_file", "line_no", "call_id", repeated=True)
+    assert plan_of(numbered).count("REPARTITION_BY_COL") == 1
+    assert numbered.where("call_id = 1 + line_no / 2").count() == numbered.count() == 70_000
+
+
+def test_gains_read_prices_once(spark):
+    assert plan_of(jobs.realised_gains(spark, data_dir("sf0.001"))).count("time:string") == 1
