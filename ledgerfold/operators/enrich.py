@@ -28,7 +28,7 @@ def calls_full_info(
     Every lookup has one row per key, so the row count equals the fact's.
     """
     teamed = left_lookup(facts, brokers.select("broker_id", "manager_id"), "broker_id", LINE_KEY)
-    out = with_stock_type(left_lookup(teamed, currencies, "investor_id", LINE_KEY), stocks)
+    out = with_stock_type(with_currency(teamed, currencies), stocks)
     cols = [
         "call_id",
         "source_file",
@@ -50,6 +50,10 @@ def with_stock_type(facts: DataFrame, stocks: DataFrame) -> DataFrame:
     return left_lookup(facts, stocks.select("stock_id", "stock_type"), "stock_id", LINE_KEY)
 
 
+def with_currency(facts: DataFrame, currencies: DataFrame) -> DataFrame:
+    return left_lookup(facts, currencies, "investor_id", LINE_KEY)
+
+
 def transactions(calls: DataFrame) -> DataFrame:
     """Investor purchases (1) and sales (2)."""
     return calls.where(F.col("transactiontype").isin(1, 2))

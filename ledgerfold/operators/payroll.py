@@ -123,25 +123,11 @@ def company_finance(commissions: DataFrame, rates: PayRates = DEFAULT_RATES) ->
     ``commissions`` are all calls with the firm's commission, NULL where there was no trade. They
     are summed per broker and month once, for both figures, and then per month.
     """
-    per_broker = commissions.groupBy("broker_id", *calendar_month()).agg(
-        *_pay_aggs(rates), F.sum("commission").alias("_commission")
-    )
-    paid = F.col("_has_purchase") & F.col("broker_id").isNotNull()
-    return (
-        _with_salary(per_broker, rates)
-        .groupBy("month", "year")
-        .agg(
-            F.sum("_commission").alias("company_commission"),
-            F.sum(F.when(paid, F.col("salary"))).alias("company_expense"),
-            F.bool_or(paid).alias("_paid"),
-        )
-        .where("_paid")
-        .drop("_paid")
-    )
+    return total_finance(monthly_totals(commissions, rates), rates)
 
 
 def monthly_totals(commissions: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:
-    """Per broker and month, what ``total_salaries`` and ``total_commissions`` need of all calls.
+    """Per broker and month, what salaries, commissions and the company's finance need of all calls.
 
     ``commissions`` are all calls with the firm's commission, NULL where there was no trade.
     """
@@ -161,6 +147,22 @@ def total_commissions(totals: DataFrame) -> DataFrame:
     return totals.where("_has_trade").groupBy("month", "year").agg(F.sum("company_commission").alias("company_commission"))
 
 
+def total_finance(totals: DataFrame, rates: PayRates = DEFAULT_RATES) -> DataFrame:
+    """What ``company_finance`` tells, from monthly totals."""
+    paid = F.col("_has_purchase") & F.col("broker_id").isNotNull()
+    return (
+        _with_salary(totals, rates)
+        .groupBy("month", "year")
+        .agg(
+            F.sum("company_commission").alias("company_commission"),
+            F.sum(F.when(paid, F.col("salary"))).alias("company_expense"),
+            F.bool_or(paid).alias("_paid"),
+        )
+        .where("_paid")
+        .drop("_paid")
+    )
+
+
 def company_net_income(finance: DataFrame) -> DataFrame:
     return finance.select(
         "month", "year", (F.col("company_commission") - F.col("company_expense")).alias("company_net_income")

@@ -39,6 +39,8 @@ def build_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh.investor_currency = enrich.investor_currency(wh.dim_investor.select("investor_id", "country_id"), wh.countries)
     tables["fact_call"] = jobs.load_fact_call(spark, feeds_dir, wh)
     wh.use_facts(jobs.stored_facts(spark, feeds_dir))
+    # Salaries and finance are made of the same totals, so the marts need one pass over all calls.
+    wh.use_totals(write_table(wh.monthly_totals, fresh_folder(jobs.warehouse_root(spark, feeds_dir), "totals")))
     tables["mart_bookkeeping"] = jobs.mart_bookkeeping(spark, feeds_dir, wh)
     tables["mart_cfo"] = jobs.mart_cfo(spark, feeds_dir, wh)
     tables["mart_manager"] = jobs.mart_manager(spark, feeds_dir, wh=wh)
@@ -74,8 +76,7 @@ def refresh_monthly_reports(wh: Warehouse, store: str, load: str, new_lines: Dat
         wh = wh.with_call_log(touched)
     folder = fresh_folder(store, f"refresh-{load}")
     # One pass over the calls; all reports are made of its totals per broker and month.
-    priced = enrich.with_company_commission(wh.calls_full_info, wh.rates)
-    totals = write_table(payroll.monthly_totals(priced, wh.rates), table_path(folder, "totals"))
+    totals = write_table(wh.monthly_totals, table_path(folder, "totals"))
     salaries = payroll.total_salaries(totals, wh.rates)
     commissions = payroll.total_commissions(totals)
     expense = payroll.company_salary_expense(salaries)

@@ -41,6 +41,16 @@ class Warehouse:
         self.fact_rows = self.fact_call.drop("call_id")
         latest = stored.agg(F.max("call_month")).first()[0]
         self.last_month_facts = stored.where(F.col("call_month") == F.lit(latest)).drop("call_id", "call_month")
+        # Stored facts cost little to read twice. So only trades are looked up, and other calls meet none of the shuffles.
+        traded = F.col("transactiontype") != 0
+        self.priced_calls = self._priced(self.fact_rows.where(traded)).unionByName(
+            self.fact_rows.where(~traded), allowMissingColumns=True
+        )
+
+    def use_totals(self, stored: DataFrame) -> None:
+        """Take salaries and the company's finance from stored ``monthly_totals`` from now on."""
+        self.salaries = payroll.total_salaries(stored, self.rates)
+        self.company_finance = payroll.total_finance(stored, self.rates)
 
     # ---------------------------------------------------------- stocks
     @cached_property
@@ -190,7 +200,21 @@ class Warehouse:
     def pay_parts(self) -> DataFrame:
         return payroll.brokers_pay_parts(self.typed_calls, self.rates)
 
+    def _priced(self, facts: DataFrame) -> DataFrame:
+        known = enrich.with_stock_type(enrich.with_currency(facts, self.investor_currency), self.dim_stock)
+        return enrich.with_company_commission(known, self.rates)
+
+    @cached_property
+    def priced_calls(self) -> DataFrame:
+        """All calls with the firm's commission, NULL where there was no trade."""
+        return self._priced(self.fact_rows)
+
     @property
+    def monthly_totals(self) -> DataFrame:
+        """Per broker and month, what salaries and the company's finance need, from one pass over the calls."""
+        return payroll.monthly_totals(self.priced_calls, self.rates)
+
+    @cached_property
     def salaries(self) -> DataFrame:
         return self.pay_parts.select("broker_id", "month", "year", "salary")
 
@@ -209,7 +233,7 @@ class Warehouse:
     @cached_property
     def company_finance(self) -> DataFrame:
         """Monthly commission and salary expense, from one pass over the calls."""
-        return payroll.company_finance(enrich.with_company_commission(self.calls_full_info, self.rates), self.rates)
+        return payroll.total_finance(self.monthly_totals, self.rates)
 
     # ---------------------------------------------------------- performance
     @cached_property

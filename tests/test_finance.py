@@ -39,6 +39,7 @@ def test_reports_from_monthly_totals(spark):
     assert sorted(map(tuple, payroll.total_commissions(totals).collect())) == sorted(map(tuple, want.collect()))
     salaries = payroll.brokers_monthly_salary(rows)
     assert sorted(map(tuple, payroll.total_salaries(totals).collect())) == sorted(map(tuple, salaries.collect()))
+    assert payroll.total_finance(totals).collect() == payroll.company_finance(priced).collect()
 
 
 def test_teams_add_up_their_brokers(spark):

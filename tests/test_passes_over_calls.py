@@ -7,6 +7,7 @@ from support import data_dir
 
 from ledgerfold.operators.keys import with_line_ids
 from ledgerfold.plans import jobs
+from ledgerfold.plans.build import build_warehouse
 from ledgerfold.sources.storage import fresh_folder, storage_root
 from ledgerfold.streaming.incremental import new_lines
 
@@ -43,6 +44,17 @@ def test_bookkeeping_stores_salaries_once(spark, monkeypatch):
     assert "salaries" in stored_under_warehouse(spark, folder)
 
 
+def test_warehouse_makes_pay_and_finance_of_the_same_totals(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "warehouse_root", lambda *_, root=fresh_folder(storage_root(spark), "all"): root)
+    folder = data_dir("sf0.001")
+    assert len(build_warehouse(spark, folder).collect()) == 15
+    assert "totals" in stored_under_warehouse(spark, folder)
+    root = jobs.warehouse_root(spark, folder)
+    built = {name: sorted(map(str, spark.read.parquet(f"{root}/{name}").collect())) for name in ("mart_bookkeeping", "mart_cfo")}
+    for name, rows in built.items():
+        assert rows and rows == sorted(map(str, getattr(jobs, name)(spark, folder).collect()))
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
