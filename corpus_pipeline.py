@@ -22,18 +22,19 @@ from ledgerfold.llm.queries import SOURCE_WEIGHTS, table
 from ledgerfold.llm.toxicity import learn_severity, with_toxicity
 
 
-#: Rows that Spark hands to Python at once. Texts can be long, and executors hold several batches.
-ROWS_AT_ONCE = 1_000
+#: Rows that Spark reads, and hands to Python, at once. Texts can be long, and executors hold several batches.
+ROWS_AT_ONCE = 250
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def in_small_batches(stage: Stage) -> Stage:
-    """Makes the session hand texts to Python in small batches, from this stage on."""
+    """Makes the session read texts, and hand them to Python, in small batches, from this stage on."""
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+        spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", ROWS_AT_ONCE)
         return stage(spark, docs, sf_dir)
 
     return run_stage
